@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import (
     exact, exact_avg, exact_sum, nan_to_null, round_exact, weather_condition,
 )
+from hourcast.functions.sqltext import dec, mean, mean_of, nn, rnd, utc, zoned
 from hourcast.operators.series import (
     BUCKET, HOUR_US, OWN, with_previous, with_row_halo, with_time_halo,
 )
@@ -334,3 +335,250 @@ def _instant(value) -> dt.datetime:
         return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
     parsed = dt.datetime.fromisoformat(str(value))
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each text states one report over a view named ``hourly_forecasts``; tests compare them with
+# the DataFrame implementations above.
+
+_LABELS_SQL = ("CASE weather_code WHEN 0 THEN 'Clear sky' WHEN 1 THEN 'Mainly clear' "
+               "WHEN 2 THEN 'Partly cloudy' WHEN 3 THEN 'Overcast' WHEN 45 THEN 'Fog' "
+               "WHEN 48 THEN 'Depositing rime fog' WHEN 51 THEN 'Light drizzle' "
+               "WHEN 53 THEN 'Moderate drizzle' WHEN 55 THEN 'Dense drizzle' "
+               "WHEN 61 THEN 'Slight rain' WHEN 63 THEN 'Moderate rain' WHEN 65 THEN 'Heavy rain' "
+               "WHEN 71 THEN 'Slight snow fall' WHEN 73 THEN 'Moderate snow fall' "
+               "WHEN 75 THEN 'Heavy snow fall' ELSE 'Other' END")
+
+LOCATION_SUMMARY_SQL = f"""
+SELECT location_name, count(*) AS total_hours, {mean('t', 1)} AS avg_temp_c,
+       {rnd('min(t)', 1)} AS min_temp_c, {rnd('max(t)', 1)} AS max_temp_c,
+       {mean('h', 1)} AS avg_humidity_pct, {rnd('sum(p)', 2)} AS total_precip_mm
+FROM (SELECT location_name, {dec('temperature_2m')} AS t, {dec('relative_humidity_2m')} AS h,
+             {dec('precipitation')} AS p FROM hourly_forecasts)
+GROUP BY location_name ORDER BY location_name
+"""
+
+
+def _daily_summary_sql(day_expr: str) -> str:
+    return f"""
+SELECT location_name, forecast_day, {mean('t', 1)} AS daily_avg_temp,
+       CAST(min(t) AS DOUBLE) AS daily_min_temp, CAST(max(t) AS DOUBLE) AS daily_max_temp,
+       {mean('w', 1)} AS daily_avg_wind_kmh, CAST(sum(p) AS DOUBLE) AS daily_precip_mm
+FROM (SELECT location_name, {day_expr} AS forecast_day, {dec('temperature_2m')} AS t,
+             {dec('wind_speed_10m')} AS w, {dec('precipitation')} AS p FROM hourly_forecasts)
+GROUP BY location_name, forecast_day ORDER BY location_name, forecast_day
+"""
+
+
+DAILY_SUMMARY_SQL = _daily_summary_sql(f"CAST({utc()} AS DATE)")
+DAILY_SUMMARY_LONDON_SQL = _daily_summary_sql("""CAST(("time" AT TIME ZONE 'Europe/London') AS DATE)""")
+
+WINDIEST_HOURS_SQL = f"""
+SELECT location_name, "time", {nn('wind_speed_10m')} AS wind_speed_kmh,
+       {nn('wind_direction_10m')} AS wind_direction_10m, {nn('temperature_2m')} AS temperature_2m
+FROM hourly_forecasts
+ORDER BY wind_speed_kmh DESC NULLS FIRST, location_name, "time" LIMIT 5
+"""
+
+DAILY_TEMPERATURE_RANK_SQL = f"""
+WITH d AS (
+  SELECT CAST({utc()} AS DATE) AS forecast_day, location_name,
+         sum({dec('temperature_2m')}) AS s, count({dec('temperature_2m')}) AS n
+  FROM hourly_forecasts GROUP BY 1, 2)
+SELECT forecast_day, location_name, {mean_of('s', 'n', 1)} AS avg_temp,
+       CAST(rank() OVER (PARTITION BY forecast_day
+                         ORDER BY CASE WHEN n > 0 THEN s / n END DESC NULLS FIRST) AS BIGINT)
+         AS temp_rank
+FROM d ORDER BY forecast_day, temp_rank, location_name
+"""
+
+WEATHER_CONDITIONS_SQL = f"""
+SELECT location_name, "time", weather_code, {_LABELS_SQL} AS weather_condition,
+       {nn('temperature_2m')} AS temperature_2m, {nn('precipitation')} AS precipitation
+FROM hourly_forecasts WHERE weather_code IS NOT NULL
+ORDER BY "time" DESC, location_name LIMIT 20
+"""
+
+HOURLY_TEMPERATURE_CHANGE_SQL = f"""
+WITH s AS (
+  SELECT location_name, "time", {nn('temperature_2m')} AS temperature_2m,
+         lag({nn('temperature_2m')}) OVER (PARTITION BY location_name ORDER BY "time", id)
+           AS prev_temp,
+         row_number() OVER (PARTITION BY location_name ORDER BY "time", id) AS rn
+  FROM hourly_forecasts)
+SELECT location_name, "time", temperature_2m, prev_temp,
+       {rnd(dec('temperature_2m') + ' - ' + dec('prev_temp'), 1)} AS temp_change_1h
+FROM s WHERE rn > 1 AND prev_temp IS NOT NULL
+ORDER BY abs({dec('temperature_2m')} - {dec('prev_temp')}) DESC NULLS FIRST, location_name, "time"
+LIMIT 10
+"""
+
+MONTHLY_PRECIPITATION_SQL = f"""
+SELECT location_name, {zoned("date_trunc('month', " + utc() + ")")} AS month,
+       {rnd('sum(p)', 1)} AS total_precip_mm, {mean('p', 2)} AS avg_hourly_precip_mm,
+       count(*) FILTER (WHERE p > 0) AS wet_hours
+FROM (SELECT location_name, "time", {dec('precipitation')} AS p FROM hourly_forecasts
+      WHERE "time" >= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+        AND "time" < TIMESTAMPTZ '2026-07-01 00:00:00+00')
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+COMPARE_LOCATIONS_SQL = f"""
+WITH b AS (
+  SELECT location_name FROM hourly_forecasts WHERE location_name <> 'Harrowmere Quay'
+  GROUP BY location_name ORDER BY count(*) DESC, location_name LIMIT 1),
+x AS (SELECT "time", {nn('temperature_2m')} AS a_temp FROM hourly_forecasts
+      WHERE location_name = 'Harrowmere Quay'),
+y AS (SELECT "time", {nn('temperature_2m')} AS b_temp FROM hourly_forecasts
+      WHERE location_name = (SELECT location_name FROM b))
+SELECT x."time", a_temp, b_temp, {rnd(dec('a_temp') + ' - ' + dec('b_temp'), 1)} AS temp_diff_c
+FROM x JOIN y ON x."time" = y."time"
+ORDER BY abs({dec('a_temp')} - {dec('b_temp')}) DESC NULLS FIRST, x."time", a_temp, b_temp
+LIMIT 10
+"""
+
+AVG_CITY_TEMP_ORACLE_SQL = f"""
+SELECT location_name, avg({nn('temperature_2m')}) AS avg_temp
+FROM hourly_forecasts GROUP BY location_name
+"""
+
+EXTREME_CONDITIONS_SQL = f"""
+SELECT * FROM (
+  SELECT location_name, "time", {nn('temperature_2m')} AS temperature_2m,
+         {nn('wind_speed_10m')} AS wind_speed_10m, {nn('precipitation')} AS precipitation,
+         coalesce({nn('temperature_2m')} >= 30, false) AS is_hot,
+         coalesce({nn('temperature_2m')} <= 0, false) AS is_cold,
+         coalesce({nn('wind_speed_10m')} >= 50, false) AS is_windy,
+         coalesce({nn('precipitation')} >= 3, false) AS is_wet
+  FROM hourly_forecasts)
+WHERE is_hot OR is_cold OR is_windy OR is_wet
+"""
+
+_ROWS_7 = '(PARTITION BY location_name ORDER BY "time", id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)'
+_RANGE_6H = ('(PARTITION BY location_name ORDER BY "time" '
+             'RANGE BETWEEN INTERVAL 6 HOUR PRECEDING AND CURRENT ROW)')
+
+MOVING_AVERAGE_SQL = f"""
+SELECT location_name, "time", {nn('temperature_2m')} AS temperature_2m,
+       {mean(dec('temperature_2m'), 1, _ROWS_7)}
+         AS moving_avg_temp
+FROM hourly_forecasts
+"""
+
+MOVING_AVERAGE_TIME_FRAME_SQL = f"""
+SELECT location_name, "time", {nn('temperature_2m')} AS temperature_2m,
+       {mean(dec('temperature_2m'), 1, _RANGE_6H)}
+         AS moving_avg_temp,
+       count(*) OVER (PARTITION BY location_name ORDER BY "time"
+                      RANGE BETWEEN INTERVAL 6 HOUR PRECEDING AND CURRENT ROW) AS rows_in_window
+FROM hourly_forecasts
+"""
+
+ROLLING_24H_PRECIP_SQL = f"""
+SELECT location_name, "time", {nn('precipitation')} AS precipitation,
+       {rnd('sum(' + dec('precipitation') + ') OVER w', 2)} AS precip_24h,
+       count(*) OVER w AS rows_in_window
+FROM hourly_forecasts
+WINDOW w AS (PARTITION BY location_name ORDER BY "time"
+             RANGE BETWEEN INTERVAL '23 hours 59 minutes 59.999999 seconds' PRECEDING
+             AND CURRENT ROW)
+"""
+
+SERIES_GAPS_SQL = """
+SELECT location_name, prev AS gap_after, "time" AS gap_before,
+       CAST((epoch_us("time") - epoch_us(prev)) // 3600000000 - 1 AS BIGINT) AS missing_hours
+FROM (SELECT location_name, "time",
+             lag("time") OVER (PARTITION BY location_name ORDER BY "time") AS prev
+      FROM hourly_forecasts)
+WHERE prev IS NOT NULL AND epoch_us("time") - epoch_us(prev) > 3600000000
+"""
+
+DAILY_COMPLETENESS_SQL = f"""
+SELECT location_name, CAST({utc()} AS DATE) AS day, count(*) AS hours_present,
+       count({nn('temperature_2m')}) AS hours_with_temperature, count(*) = 24 AS is_complete
+FROM hourly_forecasts GROUP BY 1, 2
+"""
+
+WET_SPELLS_SQL = f"""
+WITH s AS (
+  SELECT location_name, "time", id, {dec('precipitation')} AS p,
+         coalesce({nn('precipitation')} > 0, false) AS wet,
+         lag(coalesce({nn('precipitation')} > 0, false))
+           OVER (PARTITION BY location_name ORDER BY "time", id) AS prev_wet,
+         lag("time") OVER (PARTITION BY location_name ORDER BY "time", id) AS prev_time
+  FROM hourly_forecasts),
+m AS (
+  SELECT *, CASE WHEN NOT coalesce(prev_wet AND epoch_us("time") - epoch_us(prev_time)
+                                   = 3600000000, false) THEN "time" END AS start
+  FROM s WHERE wet),
+g AS (
+  SELECT *, max(start) OVER (PARTITION BY location_name ORDER BY "time", id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell_start
+  FROM m)
+SELECT location_name, spell_start, max("time") AS spell_end, count(*) AS hours,
+       {rnd('sum(p)', 2)} AS total_precip_mm
+FROM g GROUP BY location_name, spell_start
+"""
+
+CONDITION_HOURS_SQL = f"""
+SELECT location_name, weather_condition, count(*) AS hours,
+       count(*) / sum(count(*)) OVER (PARTITION BY location_name) AS share
+FROM (SELECT location_name, {_LABELS_SQL} AS weather_condition FROM hourly_forecasts
+      WHERE weather_code IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+CONDITION_TRANSITIONS_SQL = f"""
+SELECT location_name, from_condition, to_condition, count(*) AS transitions
+FROM (SELECT location_name,
+             lag(CASE WHEN weather_code IS NOT NULL THEN {_LABELS_SQL} END)
+               OVER (PARTITION BY location_name ORDER BY "time", id) AS from_condition,
+             CASE WHEN weather_code IS NOT NULL THEN {_LABELS_SQL} END AS to_condition
+      FROM hourly_forecasts)
+WHERE from_condition IS NOT NULL AND to_condition IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+HOTTEST_HOUR_PER_DAY_SQL = f"""
+SELECT location_name, day, "time", temperature_2m FROM (
+  SELECT location_name, CAST({utc()} AS DATE) AS day, "time",
+         {nn('temperature_2m')} AS temperature_2m,
+         row_number() OVER (PARTITION BY location_name, CAST({utc()} AS DATE)
+                            ORDER BY {nn('temperature_2m')} DESC, "time") AS rn
+  FROM hourly_forecasts WHERE {nn('temperature_2m')} IS NOT NULL)
+WHERE rn = 1
+"""
+
+TOP_WINDIEST_PER_LOCATION_SQL = f"""
+SELECT location_name, CAST(wind_rank AS INTEGER) AS wind_rank, "time", wind_speed_10m FROM (
+  SELECT location_name, "time", {nn('wind_speed_10m')} AS wind_speed_10m,
+         row_number() OVER (PARTITION BY location_name
+                            ORDER BY {nn('wind_speed_10m')} DESC, "time") AS wind_rank
+  FROM hourly_forecasts WHERE {nn('wind_speed_10m')} IS NOT NULL)
+WHERE wind_rank <= 3
+"""
+
+MONTHLY_PRECIPITATION_RANK_SQL = f"""
+SELECT month, location_name, {rnd('s', 1)} AS total_precip_mm,
+       CAST(rank() OVER (PARTITION BY month ORDER BY s DESC NULLS LAST) AS BIGINT) AS precip_rank
+FROM (SELECT {zoned("date_trunc('month', " + utc() + ")")} AS month, location_name,
+             sum({dec('precipitation')}) AS s
+      FROM hourly_forecasts GROUP BY 1, 2)
+"""
+
+TABLE_INTEGRITY_CHECK_SQL = """
+WITH t AS (SELECT *, count(*) OVER (PARTITION BY id) AS id_n,
+                  count(*) OVER (PARTITION BY location_name, "time") AS key_n
+           FROM hourly_forecasts)
+SELECT rule, violations FROM (
+  SELECT 'null_id' AS rule, count(*) FILTER (WHERE id IS NULL) AS violations FROM t
+  UNION ALL SELECT 'null_location_name', count(*) FILTER (WHERE location_name IS NULL) FROM t
+  UNION ALL SELECT 'null_time', count(*) FILTER (WHERE "time" IS NULL) FROM t
+  UNION ALL SELECT 'name_too_long', count(*) FILTER (WHERE length(location_name) > 100) FROM t
+  UNION ALL SELECT 'duplicate_id', count(*) FILTER (WHERE id IS NOT NULL AND id_n > 1) FROM t
+  UNION ALL SELECT 'duplicate_key', count(*) FILTER (WHERE key_n > 1) FROM t
+  UNION ALL SELECT 'nan_value', count(*) FILTER (WHERE isnan(latitude) OR isnan(longitude)
+      OR isnan(elevation_m) OR isnan(temperature_2m) OR isnan(relative_humidity_2m)
+      OR isnan(precipitation) OR isnan(wind_speed_10m) OR isnan(wind_direction_10m)
+      OR isnan(surface_pressure)) FROM t)
+"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint root; when the session has none (local runs), use a new scratch folder.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage and is read as given.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        local = tempfile.mkdtemp(prefix="hourcast-")
+        log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
+        spark.conf.set("spark.checkpoint.dir", local)
+        spark.sparkContext.setCheckpointDir(local)
+        return local
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the job ``name`` under the checkpoint root."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
