@@ -22,7 +22,7 @@ from hourcast.session import work_dir
 from hourcast.sources import backup as BK
 from hourcast.sources import requests as Q
 from hourcast.sources import responses as S
-from hourcast.sources.tables import read_table
+from hourcast.sources.tables import read_table, table_path
 from hourcast.streaming import jobs as J
 
 
@@ -183,7 +183,8 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all batches into a snapshot store (new folder) and return the committed table."""
     return U.upsert_into_store(spark, work_dir(spark, "upsert_forecasts"),
-                               _t(spark, data_dir), _b(spark, data_dir))
+                               _t(spark, data_dir), _b(spark, data_dir),
+                               table_path=table_path(data_dir, "hourly_forecasts"))
 
 
 def upsert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +280,8 @@ def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.forecast_etl_run(spark, _raw(spark, data_dir), _t(spark, data_dir),
-                              work_dir(spark, "forecast_etl_run"))
+                              work_dir(spark, "forecast_etl_run"),
+                              table_path=table_path(data_dir, "hourly_forecasts"))
 
 
 # ---------------------------------------------------------------- backups
@@ -302,7 +304,8 @@ def restore_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.stream_upsert_batches(spark, J.batch_stream(spark, data_dir), _t(spark, data_dir),
-                                   work_dir(spark, "stream_upsert_batches"))
+                                   work_dir(spark, "stream_upsert_batches"),
+                                   table_path=table_path(data_dir, "hourly_forecasts"))
 
 
 def stream_clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:

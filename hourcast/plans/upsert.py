@@ -23,14 +23,15 @@ def upsert_forecasts(table: DataFrame, batches: DataFrame) -> MergeResult:
 
 
 def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches: DataFrame,
-                      batches_per_commit: int | None = None) -> DataFrame:
+                      batches_per_commit: int | None = None,
+                      table_path: str | None = None) -> DataFrame:
     """Merge batches into the snapshot store at ``root`` and return the committed table.
 
     The store starts from ``table`` the first time; later calls apply only batches above the
     last committed one, so repeating a call changes nothing and a stopped run resumes.
     """
     store = ForecastStore(spark, root)
-    store.initialise(table)
+    store.initialise(table, table_path)
 
     def merge(current, rows):
         result = merge_groups(current, rows, "batch_id", ("seq", "pos"))

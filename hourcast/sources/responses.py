@@ -150,18 +150,25 @@ def flatten_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
     ``Europe/London`` converts it to the instant (the earlier one for a repeated hour).
     """
     d = decode(raw.filter(~failed())).filter(F.col("reason").isNull())
+    # Zip the time array with every measure array once, then explode the zipped structs: each
+    # output row then reads only its own elements. An absent variable becomes NULL elements.
+    n = F.size("_time")
+    arrays = [F.col("_time").alias("t")]
+    for i, m in enumerate(MEASURES):
+        arr = F.try_variant_get(F.col("_hnorm")[m], "$", "array<variant>")
+        nulls = F.array_repeat(F.lit(None).cast("variant"), n)
+        arrays.append(F.coalesce(arr, nulls).alias(f"m{i}"))
     d = d.select("run_id", "response_id", "location_name", "latitude", "longitude",
-                 "elevation_m", "received_at", "_hnorm",
-                 F.posexplode("_time").alias("pos", "_t"))
-    text = F.try_variant_get("_t", "$", "string")
+                 "elevation_m", "received_at",
+                 F.posexplode(F.arrays_zip(*arrays)).alias("pos", "_e"))
+    text = F.try_variant_get("_e.t", "$", "string")
     local = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
     when = local if source_zone == "UTC" else F.to_utc_timestamp(local, source_zone)
     cols = [F.col("run_id"), F.col("response_id"), F.col("pos").cast("int").alias("pos"),
             F.col("location_name"), F.col("latitude"), F.col("longitude"),
             F.col("elevation_m"), when.alias("time")]
-    for m in MEASURES:
-        arr = F.try_variant_get(F.col("_hnorm")[m], "$", "array<variant>")
-        value = _lenient_number(F.get(arr, F.col("pos")))
+    for i, m in enumerate(MEASURES):
+        value = _lenient_number(F.col(f"_e.m{i}"))
         cols.append((value.cast("int") if m in INT_MEASURES else value).alias(m))
     cols.append(F.col("received_at").alias("fetched_at"))
     return d.select(*cols)

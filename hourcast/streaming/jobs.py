@@ -91,13 +91,13 @@ def _empty_or(spark, folder, schema):
 
 # ---------------------------------------------------------------- merge batches into the table
 def stream_upsert_batches(spark: SparkSession, batches: DataFrame, table: DataFrame, root: str,
-                          trigger: str = "available") -> DataFrame:
+                          trigger: str = "available", table_path: str | None = None) -> DataFrame:
     """Merge each complete batch of the stream into the snapshot store at ``root``.
 
     Skipped batches and their violations are written to ``root/skipped``.
     """
     store = ForecastStore(spark, root + "/table")
-    store.initialise(table)
+    store.initialise(table, table_path)
 
     def merge(current, rows):
         result = merge_groups(current, rows, "batch_id", ("seq", "pos"))
