@@ -1,6 +1,6 @@
 """Shared fixtures: one local Spark session and the folders of the test tables.
 
-``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``; it has no
+``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd``; it has no
 default on purpose, so tests never silently read some other data.
 """
 
@@ -27,6 +27,12 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with NULLs, NaN, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
