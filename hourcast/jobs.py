@@ -11,6 +11,8 @@ the tables by a small aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,8 +161,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def midpoint_fetch_time(batches: DataFrame):
     """Halfway between the first and last fetch of the batches: the default as-of moment."""
-    row = batches.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
-    return row["lo"] + (row["hi"] - row["lo"]) / 2 if row["lo"] is not None else None
+    row = batches.agg(F.min(F.unix_micros("fetched_at")).alias("lo"),
+                      F.max(F.unix_micros("fetched_at")).alias("hi")).first()
+    if row["lo"] is None:
+        return None
+    mid = row["lo"] + (row["hi"] - row["lo"]) // 2
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=mid)
 
 
 def latest_forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import exact, nan_to_null, round_exact
+from hourcast.functions.sqltext import dec as dec_sql
+from hourcast.functions.sqltext import nn as nn_sql
+from hourcast.functions.sqltext import rnd as rnd_sql
 from hourcast.operators.validation import batch_violations
 from hourcast.schema import BATCH_COLUMNS, DOUBLE_MEASURES, KEY
 
@@ -109,3 +112,74 @@ def approx_distinct_keys(batches: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("_k", rsd).alias("distinct_keys"),
                  F.grouping("location_name").alias("_g"))
             .select("location_name", "rows", "distinct_keys"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over a view named ``forecast_batches``; tests compare them with the functions above.
+KEPT_BATCH_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, location_name, "time"
+                               ORDER BY seq, pos) AS rn
+  FROM forecast_batches) WHERE rn = 1
+"""
+
+DEDUPE_BATCHES_SQL = KEPT_BATCH_ROWS_SQL
+
+DUPLICATE_REPORT_SQL = """
+SELECT batch_id, sum(n) AS "rows", count(*) AS kept, sum(n) - count(*) AS dropped,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys
+FROM (SELECT batch_id, location_name, "time", count(*) AS n FROM forecast_batches GROUP BY ALL)
+GROUP BY batch_id
+"""
+
+
+def _null_audit_sql() -> str:
+    checks = []
+    for c in BATCH_COLUMNS:
+        cond = f'"{c}" IS NULL' + (f' OR isnan("{c}")' if c in DOUBLE_MEASURES
+                                   or c in ("latitude", "longitude", "elevation_m") else "")
+        checks.append(f"SELECT batch_id, '{c}' AS column_name, count(*) FILTER (WHERE {cond}) "
+                      f"AS null_count FROM k GROUP BY batch_id")
+    return (f"WITH k AS ({KEPT_BATCH_ROWS_SQL}) SELECT * FROM ("
+            + " UNION ALL ".join(checks) + ") WHERE null_count > 0")
+
+
+NULL_AUDIT_SQL = _null_audit_sql()
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH k AS ({KEPT_BATCH_ROWS_SQL})
+SELECT * FROM (
+  SELECT batch_id, 'null_location_name' AS rule,
+         count(*) FILTER (WHERE location_name IS NULL) AS violations FROM k GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'null_time', count(*) FILTER (WHERE "time" IS NULL)
+  FROM k GROUP BY batch_id
+  UNION ALL SELECT batch_id, 'name_too_long', count(*) FILTER (WHERE length(location_name) > 100)
+  FROM k GROUP BY batch_id)
+WHERE violations > 0
+"""
+
+FORECAST_REVISIONS_SQL = f"""
+WITH k AS ({KEPT_BATCH_ROWS_SQL})
+SELECT location_name, "time", count(*) AS versions, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at, min({nn_sql('temperature_2m')}) AS min_temp,
+       max({nn_sql('temperature_2m')}) AS max_temp,
+       {rnd_sql(dec_sql('max(' + nn_sql('temperature_2m') + ')') + ' - '
+                + dec_sql('min(' + nn_sql('temperature_2m') + ')'), 1)} AS temp_spread
+FROM k WHERE "time" IS NOT NULL GROUP BY location_name, "time"
+"""
+
+LATEST_FORECAST_AS_OF_SQL = f"""
+WITH k AS ({KEPT_BATCH_ROWS_SQL}),
+m AS (SELECT make_timestamptz(min(epoch_us(fetched_at))
+                              + (max(epoch_us(fetched_at)) - min(epoch_us(fetched_at))) // 2)
+        AS as_of FROM forecast_batches)
+SELECT location_name, "time", batch_id, fetched_at, {nn_sql('temperature_2m')} AS temperature_2m,
+       {nn_sql('relative_humidity_2m')} AS relative_humidity_2m,
+       {nn_sql('precipitation')} AS precipitation, {nn_sql('wind_speed_10m')} AS wind_speed_10m,
+       {nn_sql('wind_direction_10m')} AS wind_direction_10m, weather_code,
+       {nn_sql('surface_pressure')} AS surface_pressure
+FROM (SELECT *, row_number() OVER (PARTITION BY location_name, "time"
+                                   ORDER BY fetched_at DESC, batch_id DESC) AS r
+      FROM k WHERE "time" IS NOT NULL AND fetched_at <= (SELECT as_of FROM m))
+WHERE r = 1
+"""

@@ -69,3 +69,111 @@ def revision_by_lead_day(table: DataFrame, batches: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.avg(F.abs(exact("_t") - exact("_f"))).alias("_m"))
             .select("lead_day", "pairs", round_exact("_m", 2).alias("mean_abs_diff")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The merge stated directly over views ``hourly_forecasts`` and ``forecast_batches``: the stored
+# row, then the first applied version (insert values, id order) and the last applied version
+# (measures) of every key.
+def _merge_ctes() -> str:
+    from hourcast.functions.sqltext import nn
+    from hourcast.operators.batches import KEPT_BATCH_ROWS_SQL
+    measures = ", ".join(f"{nn(m)} AS {m}" if m != "weather_code" else m for m in
+                         ("temperature_2m", "relative_humidity_2m", "precipitation",
+                          "wind_speed_10m", "wind_direction_10m", "weather_code",
+                          "surface_pressure"))
+    return f"""
+k AS ({KEPT_BATCH_ROWS_SQL}),
+kn AS (SELECT batch_id, seq, pos, location_name, latitude, longitude, elevation_m, "time",
+              {measures}, fetched_at FROM k),
+g AS (SELECT batch_id, count(*) AS kept,
+             count(*) FILTER (WHERE location_name IS NULL OR "time" IS NULL
+                              OR length(location_name) > 100) AS bad
+      FROM kn GROUP BY batch_id),
+a AS (SELECT kn.* FROM kn JOIN g USING (batch_id) WHERE g.bad = 0),
+t AS (SELECT location_name, "time", min(batch_id) AS fb, max(batch_id) AS lb,
+             max(fetched_at) AS newest FROM a GROUP BY location_name, "time"),
+fr AS (SELECT t.location_name, t."time", t.fb, f.seq, f.pos, f.latitude, f.longitude,
+              f.elevation_m
+       FROM t JOIN a f ON f.location_name = t.location_name AND f."time" = t."time"
+                      AND f.batch_id = t.fb),
+lr AS (SELECT t.location_name, t."time", t.lb, t.newest, l.temperature_2m,
+              l.relative_humidity_2m, l.precipitation, l.wind_speed_10m, l.wind_direction_10m,
+              l.weather_code, l.surface_pressure, l.fetched_at
+       FROM t JOIN a l ON l.location_name = t.location_name AND l."time" = t."time"
+                      AND l.batch_id = t.lb),
+nw AS (SELECT fr.* FROM fr WHERE NOT EXISTS (
+         SELECT 1 FROM hourly_forecasts h
+         WHERE h.location_name = fr.location_name AND h."time" = fr."time")),
+cnt AS (SELECT fb, count(*) AS n FROM nw GROUP BY fb),
+off AS (SELECT fb, coalesce(sum(n) OVER (ORDER BY fb ROWS BETWEEN UNBOUNDED PRECEDING
+                                         AND 1 PRECEDING), 0) AS o FROM cnt),
+ids AS (SELECT nw.location_name, nw."time", nw.latitude, nw.longitude, nw.elevation_m,
+               (SELECT max(id) FROM hourly_forecasts) + off.o
+                 + row_number() OVER (PARTITION BY nw.fb ORDER BY nw.seq, nw.pos) AS id
+        FROM nw JOIN off USING (fb)),
+final AS (
+  SELECT h.id, h.location_name, h.latitude, h.longitude, h.elevation_m, h."time",
+         CASE WHEN lr.lb IS NULL THEN h.temperature_2m ELSE lr.temperature_2m END
+           AS temperature_2m,
+         CASE WHEN lr.lb IS NULL THEN h.relative_humidity_2m ELSE lr.relative_humidity_2m END
+           AS relative_humidity_2m,
+         CASE WHEN lr.lb IS NULL THEN h.precipitation ELSE lr.precipitation END AS precipitation,
+         CASE WHEN lr.lb IS NULL THEN h.wind_speed_10m ELSE lr.wind_speed_10m END
+           AS wind_speed_10m,
+         CASE WHEN lr.lb IS NULL THEN h.wind_direction_10m ELSE lr.wind_direction_10m END
+           AS wind_direction_10m,
+         CASE WHEN lr.lb IS NULL THEN h.weather_code ELSE lr.weather_code END AS weather_code,
+         CASE WHEN lr.lb IS NULL THEN h.surface_pressure ELSE lr.surface_pressure END
+           AS surface_pressure,
+         CASE WHEN lr.lb IS NULL THEN h.fetched_at ELSE lr.fetched_at END AS fetched_at
+  FROM hourly_forecasts h
+  LEFT JOIN lr ON lr.location_name = h.location_name AND lr."time" = h."time"
+  UNION ALL
+  SELECT ids.id, ids.location_name, ids.latitude, ids.longitude, ids.elevation_m, ids."time",
+         lr.temperature_2m, lr.relative_humidity_2m, lr.precipitation, lr.wind_speed_10m,
+         lr.wind_direction_10m, lr.weather_code, lr.surface_pressure, lr.fetched_at
+  FROM ids JOIN lr USING (location_name, "time"))
+"""
+
+
+def _merge_sql(select: str) -> str:
+    return "WITH " + _merge_ctes() + select
+
+
+UPSERT_FORECASTS_SQL = _merge_sql("SELECT * FROM final")
+
+UPSERT_SUMMARY_SQL = _merge_sql("""
+SELECT g.batch_id, CASE WHEN g.bad = 0 THEN 'applied' ELSE 'skipped' END AS status, g.kept,
+       CASE WHEN g.bad = 0 THEN coalesce(cnt.n, 0) ELSE 0 END AS inserted,
+       CASE WHEN g.bad = 0 THEN g.kept - coalesce(cnt.n, 0) ELSE 0 END AS updated
+FROM g LEFT JOIN cnt ON cnt.fb = g.batch_id
+""")
+
+STALE_OVERWRITES_SQL = _merge_sql("""
+SELECT lr.location_name, lr."time", lr.lb AS batch_id, lr.fetched_at AS final_fetched_at,
+       CASE WHEN h.fetched_at IS NULL OR lr.newest >= h.fetched_at THEN lr.newest
+            ELSE h.fetched_at END AS newest_fetched_at
+FROM lr LEFT JOIN hourly_forecasts h
+  ON h.location_name = lr.location_name AND h."time" = lr."time"
+WHERE lr.fetched_at IS NOT NULL
+  AND lr.fetched_at < (CASE WHEN h.fetched_at IS NULL OR lr.newest >= h.fetched_at
+                            THEN lr.newest ELSE h.fetched_at END)
+""")
+
+
+def _revision_sql() -> str:
+    from hourcast.functions.sqltext import dec, mean_of
+    diff = f"abs({dec('a.temperature_2m')} - {dec('lr.temperature_2m')})"
+    return _merge_sql(f"""
+SELECT CAST(floor((epoch_us(a."time") - epoch_us(a.fetched_at)) / 86400000000) AS INTEGER)
+         AS lead_day,
+       count(*) AS pairs, {mean_of('sum(' + diff + ')', 'count(*)', 2)} AS mean_abs_diff
+FROM a JOIN lr USING (location_name, "time")
+WHERE a.temperature_2m IS NOT NULL AND lr.temperature_2m IS NOT NULL
+  AND epoch_us(a."time") - epoch_us(a.fetched_at) >= 0
+GROUP BY 1
+""")
+
+
+REVISION_BY_LEAD_DAY_SQL = _revision_sql()

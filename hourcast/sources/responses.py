@@ -245,3 +245,60 @@ def coordinate_drift(locations: DataFrame, raw: DataFrame, radius_km: float = 63
     dist = 2 * F.lit(radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
     return j.select("location_id", "name", "latitude", "longitude", "response_latitude",
                     "response_longitude", "responses", dist.alias("distance_km"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over views ``raw_responses`` and ``locations``; tests compare them with the functions above.
+SPLIT_FETCH_FAILURES_SQL = """
+SELECT response_id, run_id, location_name, http_status, error FROM raw_responses
+WHERE error IS NOT NULL OR body IS NULL
+"""
+
+FETCH_HEALTH_SQL = """
+WITH r AS (SELECT *, (error IS NOT NULL OR body IS NULL) AS failed FROM raw_responses),
+lo AS (SELECT location_name, requested_at AS lr, response_id AS lid FROM (
+         SELECT *, row_number() OVER (PARTITION BY location_name
+                                      ORDER BY requested_at DESC, response_id DESC) AS rn
+         FROM r WHERE NOT failed) WHERE rn = 1)
+SELECT r.location_name, count(*) AS attempts, count(*) FILTER (WHERE failed) AS failures,
+       count(*) FILTER (WHERE failed) / count(*) AS failure_rate,
+       max(requested_at) AS last_attempt_at,
+       max(received_at) FILTER (WHERE NOT failed) AS last_success_at,
+       count(*) FILTER (WHERE failed AND (lo.lr IS NULL OR r.requested_at > lo.lr
+                                          OR (r.requested_at = lo.lr AND r.response_id > lo.lid)))
+         AS consecutive_failures
+FROM r LEFT JOIN lo USING (location_name)
+GROUP BY r.location_name
+"""
+
+STALE_LOCATIONS_SQL = """
+WITH ok AS (SELECT location_name, max(received_at) AS last_success_at,
+                   bool_or(received_at >= TIMESTAMPTZ '2026-12-01 00:00:00+00') AS recent
+            FROM raw_responses WHERE error IS NULL AND body IS NOT NULL GROUP BY location_name)
+SELECT l.location_id, l.name, ok.last_success_at
+FROM locations l LEFT JOIN ok ON ok.location_name = l.name
+WHERE l.active AND NOT coalesce(ok.recent, false)
+"""
+
+COORDINATE_DRIFT_SQL = """
+WITH j AS (SELECT location_name, body FROM raw_responses
+           WHERE error IS NULL AND body IS NOT NULL AND json_valid(body)),
+p AS (SELECT location_name,
+             CASE WHEN json_type(body, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(body, '$.latitude') AS DOUBLE) END AS response_latitude,
+             CASE WHEN json_type(body, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(body, '$.longitude') AS DOUBLE) END AS response_longitude
+      FROM j WHERE json_type(body) = 'OBJECT'),
+c AS (SELECT location_name, response_latitude, response_longitude, count(*) AS responses
+      FROM p WHERE response_latitude IS NOT NULL AND response_longitude IS NOT NULL
+      GROUP BY ALL)
+SELECT l.location_id, l.name, l.latitude, l.longitude, c.response_latitude,
+       c.response_longitude, c.responses,
+       2 * 6371.0 * asin(sqrt(least(1.0,
+         pow(sin((radians(c.response_latitude) - radians(l.latitude)) / 2), 2)
+         + cos(radians(l.latitude)) * cos(radians(c.response_latitude))
+           * pow(sin((radians(c.response_longitude) - radians(l.longitude)) / 2), 2))))
+         AS distance_km
+FROM locations l JOIN c ON c.location_name = l.name
+WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+"""

@@ -311,3 +311,41 @@ def raw_response_stream(spark: SparkSession, data_dir: str, files_per_trigger=No
 
 def batch_stream(spark: SparkSession, data_dir: str, files_per_trigger=None) -> DataFrame:
     return table_stream(spark, data_dir, "forecast_batches", BATCH_SCHEMA, files_per_trigger)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Final results of the streams once the whole table is read, over view ``forecast_batches``.
+HOURLY_INGEST_COUNTS_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start,
+       date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS "rows", count(DISTINCT batch_id) AS batches,
+       count(DISTINCT location_name) AS locations
+FROM forecast_batches GROUP BY 1, 2
+"""
+
+
+def _stream_null_audit_sql() -> str:
+    from hourcast.operators.batches import NULL_AUDIT_SQL
+    return (f"SELECT column_name, sum(null_count) AS null_count, count(DISTINCT batch_id) "
+            f"AS batches FROM ({NULL_AUDIT_SQL}) GROUP BY column_name")
+
+
+STREAM_NULL_AUDIT_SQL = _stream_null_audit_sql()
+
+STREAM_EXTREME_ALERTS_SQL = """
+WITH b AS (
+  SELECT location_name, "time", batch_id, fetched_at,
+         list_filter([CASE WHEN temperature_2m <= 0 AND NOT isnan(temperature_2m) THEN 'cold' END,
+                      CASE WHEN temperature_2m >= 30 AND NOT isnan(temperature_2m) THEN 'hot' END,
+                      CASE WHEN precipitation >= 3 AND NOT isnan(precipitation) THEN 'wet' END,
+                      CASE WHEN wind_speed_10m >= 50 AND NOT isnan(wind_speed_10m)
+                           THEN 'windy' END], lambda x: x IS NOT NULL) AS r
+  FROM forecast_batches WHERE "time" IS NOT NULL),
+h AS (SELECT * FROM b WHERE len(r) > 0),
+f AS (SELECT location_name, "time", min(batch_id) AS first_batch_id FROM h GROUP BY ALL)
+SELECT h.location_name, h."time", f.first_batch_id, min(h.fetched_at) AS first_fetched_at,
+       list_sort(list_distinct(flatten(list(h.r)))) AS rules
+FROM h JOIN f ON h.location_name = f.location_name AND h."time" = f."time"
+             AND h.batch_id = f.first_batch_id
+GROUP BY h.location_name, h."time", f.first_batch_id
+"""
