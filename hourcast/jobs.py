@@ -292,10 +292,8 @@ def forecast_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backups
 def export_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump lines of the table; the text files are written beside the run's work folder."""
-    table = _t(spark, data_dir)
-    BK.write_backup(table, work_dir(spark, "export_backup") + "/dump")
-    return BK.export_backup(table)
+    """Dump lines of the table; the text dump is written under a new work folder."""
+    return BK.write_backup(_t(spark, data_dir), work_dir(spark, "export_backup") + "/dump")
 
 
 def restore_backup(spark: SparkSession, data_dir: str) -> DataFrame:

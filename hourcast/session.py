@@ -76,3 +76,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of the job ``name`` under the checkpoint root."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Small landed tables (a few large JSON bodies in one row group) would otherwise be parsed by
+    a single task; large inputs already have enough partitions and are left unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -71,19 +71,22 @@ def export_backup(table: DataFrame) -> DataFrame:
     return table.select("id", F.concat_ws("\t", *fields).alias("line"))
 
 
-def backup_lines(table: DataFrame, table_name: str = TABLE_NAME) -> DataFrame:
-    """The full dump as (section, id, line): header, data lines by id, terminator."""
-    spark = table.sparkSession
-    data = export_backup(table).select(F.lit(1).alias("section"), "id", "line")
-    edges = spark.createDataFrame([(0, None, copy_header(table_name)), (2, None, END_OF_DATA)],
-                                  "section INT, id BIGINT, line STRING")
-    return edges.unionByName(data)
-
+def write_backup(table: DataFrame, path: str, table_name: str = TABLE_NAME) -> DataFrame:
+    """Write the dump and return its data lines (id, line).
 
-def write_backup(table: DataFrame, path: str, table_name: str = TABLE_NAME) -> None:
-    """Write the dump as text files; part files in name order form one dump."""
-    (backup_lines(table, table_name).orderBy("section", "id").select("line")
-     .write.mode("overwrite").text(path))
+    Lines are formatted once and kept as Parquet under ``path/lines``; the text dump is three
+    folders, ``1-header``, ``2-data`` and ``3-end``, whose files concatenated in name order form
+    one dump. Data lines need no global order: a restore reads them in any order.
+    """
+    spark = table.sparkSession
+    export_backup(table).write.mode("overwrite").parquet(f"{path}/lines")
+    lines = spark.read.parquet(f"{path}/lines")
+    spark.createDataFrame([(copy_header(table_name),)], "line STRING").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/1-header")
+    lines.select("line").write.mode("overwrite").text(f"{path}/2-data")
+    spark.createDataFrame([(END_OF_DATA,)], "line STRING").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/3-end")
+    return lines
 
 
 # ---------------------------------------------------------------- restore

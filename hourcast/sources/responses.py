@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import normalise_name
 from hourcast.operators.batches import keep_first
 from hourcast.schema import INT_MEASURES, MEASURES
+from hourcast.session import spread
 
 QUARANTINE_REASONS = ["unparsable_json", "no_hourly", "no_coordinates", "unequal_lengths",
                       "name_collision", "non_integral_code"]
@@ -71,7 +72,7 @@ def decode(usable: DataFrame) -> DataFrame:
     ``latitude``/``longitude``/``elevation_m`` and ``reason`` (first quarantine reason or NULL).
     """
     obj = F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
-    d = usable.withColumn("_obj", obj)
+    d = spread(usable).withColumn("_obj", obj)
     hourly = F.try_variant_get(F.col("_obj")["hourly"], "$", "map<string,variant>")
     d = d.withColumn("_hourly", hourly)
     raw_keys = F.map_keys("_hourly")
@@ -100,28 +101,42 @@ def decode(usable: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason)
 
 
+def _where(d: DataFrame, cond: Column) -> DataFrame:
+    """Keep the rows of a decoded frame where ``cond`` holds.
+
+    A plain ``filter`` would be pushed below the projections that decode the body, with every
+    reference to the decoded value rewritten into the predicate, so each body would be parsed
+    once per reference. Keeping rows through a generator stops that rewrite; bodies are then
+    decoded once, in one projection with common subexpressions shared.
+    """
+    return d.select(F.inline(F.when(cond, F.array(F.struct(*d.columns)))))
+
+
 def quarantine_responses(raw: DataFrame) -> DataFrame:
     """Usable responses whose body cannot be flattened, with the first reason that applies."""
-    return (decode(raw.filter(~failed())).filter(F.col("reason").isNotNull())
-            .select("response_id", "run_id", "location_name", "reason"))
+    d = decode(raw.filter(~failed())).select("response_id", "run_id", "location_name", "reason")
+    return _where(d, F.col("reason").isNotNull())
 
 
 def quarantined_bodies(raw: DataFrame) -> DataFrame:
     """Quarantined responses with their body, for the side table."""
-    return (decode(raw.filter(~failed())).filter(F.col("reason").isNotNull())
-            .select("response_id", "run_id", "location_name", "received_at", "reason", "body"))
+    d = decode(raw.filter(~failed())).select("response_id", "run_id", "location_name",
+                                              "received_at", "reason", "body")
+    return _where(d, F.col("reason").isNotNull())
 
 
 def parse_responses(raw: DataFrame) -> DataFrame:
     """Metadata of each usable response whose body is a JSON object."""
-    d = decode(raw.filter(~failed())).filter(F.col("_obj").isNotNull())
+    d = decode(raw.filter(~failed()))
     names = F.filter(F.transform(F.map_keys("_hourly"), lambda k: normalise_name(k)),
                      lambda k: k != "time")
-    return d.select("response_id", "run_id", "location_name", "latitude", "longitude",
-                    "elevation_m",
-                    F.when(F.col("_time").isNotNull(), F.size("_time")).cast("int").alias("n_hours"),
-                    F.array_sort(names).alias("variables"),
-                    F.col("reason").isNull().alias("is_valid"))
+    out = d.select("response_id", "run_id", "location_name", "latitude", "longitude",
+                   "elevation_m",
+                   F.when(F.col("_time").isNotNull(), F.size("_time")).cast("int").alias("n_hours"),
+                   F.array_sort(names).alias("variables"),
+                   F.col("reason").isNull().alias("is_valid"),
+                   F.col("_obj").isNotNull().alias("_is_object"))
+    return _where(out, F.col("_is_object")).drop("_is_object")
 
 
 def variable_name_audit(raw: DataFrame, variables: DataFrame) -> DataFrame:
@@ -149,7 +164,7 @@ def flatten_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
     Time text is wall-clock time in ``source_zone``: ``UTC`` reads it as UTC, a region such as
     ``Europe/London`` converts it to the instant (the earlier one for a repeated hour).
     """
-    d = decode(raw.filter(~failed())).filter(F.col("reason").isNull())
+    d = decode(raw.filter(~failed()))
     # Zip the time array with every measure array once, then explode the zipped structs: each
     # output row then reads only its own elements. An absent variable becomes NULL elements.
     n = F.size("_time")
@@ -158,9 +173,10 @@ def flatten_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
         arr = F.try_variant_get(F.col("_hnorm")[m], "$", "array<variant>")
         nulls = F.array_repeat(F.lit(None).cast("variant"), n)
         arrays.append(F.coalesce(arr, nulls).alias(f"m{i}"))
+    # Malformed bodies explode to no rows (a generator, not a filter: see ``_where``).
+    hours = F.when(F.col("reason").isNull(), F.arrays_zip(*arrays))
     d = d.select("run_id", "response_id", "location_name", "latitude", "longitude",
-                 "elevation_m", "received_at",
-                 F.posexplode(F.arrays_zip(*arrays)).alias("pos", "_e"))
+                 "elevation_m", "received_at", F.posexplode(hours).alias("pos", "_e"))
     text = F.try_variant_get("_e.t", "$", "string")
     local = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
     when = local if source_zone == "UTC" else F.to_utc_timestamp(local, source_zone)
@@ -232,8 +248,9 @@ def coordinate_drift(locations: DataFrame, raw: DataFrame, radius_km: float = 63
            .select("location_name", obj.alias("_obj"))
            .select("location_name",
                    _number(F.col("_obj")["latitude"]).alias("response_latitude"),
-                   _number(F.col("_obj")["longitude"]).alias("response_longitude"))
-           .filter(F.col("response_latitude").isNotNull() & F.col("response_longitude").isNotNull())
+                   _number(F.col("_obj")["longitude"]).alias("response_longitude")))
+    pts = (_where(pts, F.col("response_latitude").isNotNull()
+                  & F.col("response_longitude").isNotNull())
            .groupBy("location_name", "response_latitude", "response_longitude")
            .agg(F.count(F.lit(1)).alias("responses")))
     locs = locations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
