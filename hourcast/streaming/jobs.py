@@ -72,23 +72,28 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
     return query
 
 
-def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+def _write_epoch(df: DataFrame, folder: str, epoch: int, partition: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(f"{folder}/epoch={epoch}")
 
 
-def _read_epochs(spark: SparkSession, folder: str, schema: str, before: int | None = None):
-    """Rows of all committed epochs (optionally only those before ``before``)."""
+def _read_epochs(spark: SparkSession, folder: str, schema: str, before: int | None = None,
+                 extra: str = ""):
+    """Rows of all committed epochs (optionally only those before ``before``).
+
+    ``extra`` names further partition columns of the sink (``", run_id BIGINT"``); filters on
+    them prune the folders read.
+    """
+    full = schema + extra + ", epoch BIGINT"
     try:
-        df = spark.read.schema(schema + ", epoch BIGINT").parquet(folder)
+        df = spark.read.schema(full).parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], schema + ", epoch BIGINT")
+        return spark.createDataFrame([], full)
     return df if before is None else df.filter(F.col("epoch") < before)
 
 
-def _empty_or(spark, folder, schema):
-    return _read_epochs(spark, folder, schema).drop("epoch")
-
-
 # ---------------------------------------------------------------- merge batches into the table
 def stream_upsert_batches(spark: SparkSession, batches: DataFrame, table: DataFrame, root: str,
                           trigger: str = "available", table_path: str | None = None) -> DataFrame:
@@ -118,6 +123,7 @@ CLEAN_SCHEMA = ("run_id BIGINT, response_id BIGINT, pos INT, location_name STRIN
                 "temperature_2m DOUBLE, relative_humidity_2m DOUBLE, precipitation DOUBLE, "
                 "wind_speed_10m DOUBLE, wind_direction_10m DOUBLE, weather_code INT, "
                 "surface_pressure DOUBLE, fetched_at TIMESTAMP")
+CLEAN_SCHEMA_NO_RUN = CLEAN_SCHEMA.replace("run_id BIGINT, ", "")
 
 
 def stream_clean_responses(spark: SparkSession, raw: DataFrame, root: str,
@@ -133,16 +139,19 @@ def stream_clean_responses(spark: SparkSession, raw: DataFrame, root: str,
     def each(mb: DataFrame, epoch: int) -> None:
         _write_epoch(quarantined_bodies(mb), quarantine_dir, epoch)
         rows = keep_first(flatten_responses(mb), "run_id", ("response_id", "pos"))
-        runs = mb.select("run_id").distinct()
-        seen = (_read_epochs(spark, clean_dir, CLEAN_SCHEMA, before=epoch)
-                .join(runs, "run_id", "left_semi").select("run_id", *KEY))
+        # A micro-batch spans a few fetch runs; only their sink folders are read back.
+        runs = [r[0] for r in mb.select("run_id").distinct().collect()]
+        seen = (_read_epochs(spark, clean_dir, CLEAN_SCHEMA_NO_RUN, before=epoch,
+                             extra=", run_id BIGINT")
+                .filter(F.col("run_id").isin(runs)).select("run_id", *KEY))
         fresh = rows.join(seen, [rows["run_id"].eqNullSafe(seen["run_id"]),
                                  rows["location_name"].eqNullSafe(seen["location_name"]),
                                  rows["time"].eqNullSafe(seen["time"])], "left_anti")
-        _write_epoch(fresh, clean_dir, epoch)
+        _write_epoch(fresh, clean_dir, epoch, partition="run_id")
 
     _run(raw, each, root + "/checkpoint", trigger)
-    return _empty_or(spark, clean_dir, CLEAN_SCHEMA)
+    cols = [c.split()[0] for c in CLEAN_SCHEMA.split(", ")]
+    return _read_epochs(spark, clean_dir, CLEAN_SCHEMA_NO_RUN, extra=", run_id BIGINT").select(*cols)
 
 
 # ---------------------------------------------------------------- extreme alerts
@@ -164,11 +173,16 @@ def stream_extreme_alerts(spark: SparkSession, batches: DataFrame, root: str,
         alerts = in_first.groupBy(*KEY, "first_batch_id").agg(
             F.min("fetched_at").alias("first_fetched_at"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("_rules")))).alias("rules"))
-        done = _read_epochs(spark, alert_dir, ALERT_SCHEMA, before=epoch).select(*KEY)
-        _write_epoch(alerts.join(done, KEY, "left_anti"), alert_dir, epoch)
+        # Earlier alerts are read back only for the days this micro-batch forecasts.
+        days = [r[0] for r in alerts.select(F.to_date("time")).distinct().collect()]
+        done = (_read_epochs(spark, alert_dir, ALERT_SCHEMA, before=epoch, extra=", day DATE")
+                .filter(F.col("day").isin(days)).select(*KEY))
+        fresh = alerts.join(done, KEY, "left_anti").withColumn("day", F.to_date("time"))
+        _write_epoch(fresh, alert_dir, epoch, partition="day")
 
     _run(batches, each, root + "/checkpoint", trigger)
-    return _empty_or(spark, alert_dir, ALERT_SCHEMA)
+    return _read_epochs(spark, alert_dir, ALERT_SCHEMA, extra=", day DATE").select(
+        "location_name", "time", "first_batch_id", "first_fetched_at", "rules")
 
 
 def _breaking_rows(rows: DataFrame, thresholds: dict) -> DataFrame:
