@@ -99,15 +99,41 @@ def test_quarantine_and_parse_match(tables):
             expected_q[rid] = reason
         if doc is not None:
             hourly = doc.get("hourly") if isinstance(doc.get("hourly"), dict) else {}
+            times = next((v for k, v in hourly.items() if norm(k) == "time"), None)
+            coords = [float(doc[c]) if is_number(doc.get(c)) else None
+                      for c in ("latitude", "longitude", "elevation")]
             expected_p[rid] = (sorted(norm(k) for k in hourly if norm(k) != "time"),
-                               reason is None)
+                               reason is None, *coords,
+                               len(times) if isinstance(times, list) else None)
     got_q = {r["response_id"]: r["reason"] for r in S.quarantine_responses(raw).collect()}
     assert got_q == expected_q
-    got_p = {r["response_id"]: (list(r["variables"]), r["is_valid"])
+    got_p = {r["response_id"]: (list(r["variables"]), r["is_valid"], r["latitude"],
+                                r["longitude"], r["elevation_m"], r["n_hours"])
              for r in S.parse_responses(raw).collect()}
     assert got_p == expected_p
 
 
+def test_variable_spellings_match(tables, spark):
+    data_dir, raw = tables
+    counts = {}
+    for rid, run, name, _, error, body in landed(data_dir):
+        if error is not None or body is None:
+            continue
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("hourly"), dict):
+            for k in doc["hourly"]:
+                counts[k] = counts.get(k, 0) + 1
+    variables = read_table(spark, data_dir, "forecast_variables")
+    enabled = {r["variable"] for r in variables.filter("enabled").collect()} | {"time"}
+    expected = {k: (norm(k), n, norm(k) in enabled) for k, n in counts.items()}
+    got = {r["raw_name"]: (r["normalised_name"], r["responses"], r["is_requested"])
+           for r in S.variable_name_audit(raw, variables).collect()}
+    assert got == expected
+
+
 def test_clean_rows_match(tables):
     data_dir, raw = tables
     expected = {}
