@@ -134,6 +134,10 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return R.approx_temperature_quantiles(_t(spark, data_dir))
 
 
+def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.location_coverage(_t(spark, data_dir))
+
+
 def table_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.table_integrity_check(_t(spark, data_dir))
 
@@ -205,6 +209,10 @@ def revision_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.revision_by_lead_day(_t(spark, data_dir), _b(spark, data_dir))
 
 
+def forecast_skill_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.forecast_skill_by_location(_t(spark, data_dir), _b(spark, data_dir))
+
+
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 

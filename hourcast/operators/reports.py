@@ -322,6 +322,20 @@ def approx_temperature_quantiles(table: DataFrame, accuracy: int = 10000) -> Dat
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
 
 
+def location_coverage(table: DataFrame) -> DataFrame:
+    """Per location: first and last stored hour, hours present, hours spanned and coverage.
+
+    A share well below 1 flags a location whose fetches stopped or failed for a while.
+    """
+    return (table.groupBy("location_name")
+            .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+                 F.count(F.lit(1)).alias("hours_present"))
+            .withColumn("hours_spanned", (F.floor(
+                (F.unix_micros("last_time") - F.unix_micros("first_time")) / F.lit(HOUR_US))
+                + 1).cast("bigint"))
+            .withColumn("coverage", F.col("hours_present") / F.col("hours_spanned")))
+
+
 def table_integrity_check(table: DataFrame, double_columns: list[str] | None = None) -> DataFrame:
     """Violations per declared rule of the stored table; always one row per rule."""
     from hourcast.operators.validation import table_rule_counts
@@ -582,3 +596,13 @@ SELECT rule, violations FROM (
       OR isnan(precipitation) OR isnan(wind_speed_10m) OR isnan(wind_direction_10m)
       OR isnan(surface_pressure)) FROM t)
 """
+
+LOCATION_COVERAGE_SQL = """
+SELECT location_name, min("time") AS first_time, max("time") AS last_time,
+       count(*) AS hours_present,
+       CAST((epoch_us(max("time")) - epoch_us(min("time"))) // 3600000000 + 1 AS BIGINT)
+         AS hours_spanned,
+       count(*) / ((epoch_us(max("time")) - epoch_us(min("time"))) // 3600000000 + 1)
+         AS coverage
+FROM hourly_forecasts GROUP BY location_name
+"""

@@ -52,8 +52,8 @@ def stale_overwrites(table: DataFrame, batches: DataFrame) -> DataFrame:
         *KEY, "batch_id", "final_fetched_at", "newest_fetched_at")
 
 
-def revision_by_lead_day(table: DataFrame, batches: DataFrame) -> DataFrame:
-    """Mean absolute difference between batch and final temperatures, by days of lead time."""
+def _revision_pairs(table: DataFrame, batches: DataFrame) -> DataFrame:
+    """Applied batch rows paired with the final value of their key: (key, lead_day, |diff|)."""
     result = upsert_forecasts(table, batches)
     applied = result.summary.filter(F.col("status") == "applied").select("batch_id")
     rows = (batch_rows(batches).join(applied, "batch_id", "left_semi")
@@ -64,10 +64,27 @@ def revision_by_lead_day(table: DataFrame, batches: DataFrame) -> DataFrame:
             .filter(F.col("lead_day") >= 0)
             .select(*KEY, "lead_day", F.col("temperature_2m").alias("_t")))
     final = result.table.select(*KEY, F.col("temperature_2m").alias("_f"))
-    pairs = rows.join(final, KEY).filter(F.col("_t").isNotNull() & F.col("_f").isNotNull())
-    return (pairs.groupBy("lead_day")
-            .agg(F.count(F.lit(1)).alias("pairs"),
-                 F.avg(F.abs(exact("_t") - exact("_f"))).alias("_m"))
+    return (rows.join(final, KEY).filter(F.col("_t").isNotNull() & F.col("_f").isNotNull())
+            .select(*KEY, "lead_day", F.abs(exact("_t") - exact("_f")).alias("_d")))
+
+
+def forecast_skill_by_location(table: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per location and lead day: how far applied batch temperatures were from the final value.
+
+    Shows which places, and how many days ahead, forecasts are least stable.
+    """
+    return (_revision_pairs(table, batches).groupBy("location_name", "lead_day")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("_d").alias("_m"),
+                 F.max("_d").alias("_x"))
+            .select("location_name", "lead_day", "pairs",
+                    round_exact("_m", 2).alias("mean_abs_diff"),
+                    F.col("_x").cast("double").alias("max_abs_diff")))
+
+
+def revision_by_lead_day(table: DataFrame, batches: DataFrame) -> DataFrame:
+    """Mean absolute difference between batch and final temperatures, by days of lead time."""
+    return (_revision_pairs(table, batches).groupBy("lead_day")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("_d").alias("_m"))
             .select("lead_day", "pairs", round_exact("_m", 2).alias("mean_abs_diff")))
 
 
@@ -177,3 +194,22 @@ GROUP BY 1
 
 
 REVISION_BY_LEAD_DAY_SQL = _revision_sql()
+
+
+def _skill_sql() -> str:
+    from hourcast.functions.sqltext import dec, mean_of
+    diff = f"abs({dec('a.temperature_2m')} - {dec('lr.temperature_2m')})"
+    return _merge_sql(f"""
+SELECT location_name,
+       CAST(floor((epoch_us(a."time") - epoch_us(a.fetched_at)) / 86400000000) AS INTEGER)
+         AS lead_day,
+       count(*) AS pairs, {mean_of('sum(' + diff + ')', 'count(*)', 2)} AS mean_abs_diff,
+       CAST(max({diff}) AS DOUBLE) AS max_abs_diff
+FROM a JOIN lr USING (location_name, "time")
+WHERE a.temperature_2m IS NOT NULL AND lr.temperature_2m IS NOT NULL
+  AND epoch_us(a."time") - epoch_us(a.fetched_at) >= 0
+GROUP BY 1, 2
+""")
+
+
+FORECAST_SKILL_BY_LOCATION_SQL = _skill_sql()
