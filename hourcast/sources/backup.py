@@ -74,18 +74,19 @@ def export_backup(table: DataFrame) -> DataFrame:
 def write_backup(table: DataFrame, path: str, table_name: str = TABLE_NAME) -> DataFrame:
     """Write the dump and return its data lines (id, line).
 
-    Lines are formatted once and kept as Parquet under ``path/lines``; the text dump is three
-    folders, ``1-header``, ``2-data`` and ``3-end``, whose files concatenated in name order form
-    one dump. Data lines need no global order: a restore reads them in any order.
+    ``path`` must be new. Lines are formatted once and kept as Parquet under ``path/lines``;
+    the text dump is three
+    folders, ``1-header``, ``2-data`` and ``3-end``, whose files concatenated in name order
+    form one dump. Data lines need no global order: a restore reads them in any order.
     """
     spark = table.sparkSession
-    export_backup(table).write.mode("overwrite").parquet(f"{path}/lines")
+    export_backup(table).write.mode("errorifexists").parquet(f"{path}/lines")
     lines = spark.read.parquet(f"{path}/lines")
     spark.createDataFrame([(copy_header(table_name),)], "line STRING").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/1-header")
-    lines.select("line").write.mode("overwrite").text(f"{path}/2-data")
+        .write.mode("errorifexists").text(f"{path}/1-header")
+    lines.select("line").write.mode("errorifexists").text(f"{path}/2-data")
     spark.createDataFrame([(END_OF_DATA,)], "line STRING").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/3-end")
+        .write.mode("errorifexists").text(f"{path}/3-end")
     return lines
 
 

@@ -72,11 +72,24 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
     return query
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its job left a ``_SUCCESS`` marker)."""
+    try:
+        spark.read.text(path + "/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def _write_epoch(df: DataFrame, folder: str, epoch: int, partition: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch's rows once: a replay of a finished epoch writes nothing."""
+    path = f"{folder}/epoch={epoch}"
+    if _committed(df.sparkSession, path):
+        return
+    writer = df.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
-    writer.parquet(f"{folder}/epoch={epoch}")
+    writer.parquet(path)
 
 
 def _read_epochs(spark: SparkSession, folder: str, schema: str, before: int | None = None,
