@@ -13,6 +13,29 @@ from hourcast.operators.validation import batch_violations
 from hourcast.schema import BATCH_COLUMNS, DOUBLE_MEASURES, KEY
 
 
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of batches aligned by column name; a column a batch lacks becomes NULL."""
+    if not frames:
+        raise ValueError("no batches to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def normalise_columns(df: DataFrame) -> DataFrame:
+    """Rename columns as variables are named (lower-case, trimmed, spaces to ``_``).
+
+    Two columns that normalise to the same name are rejected rather than silently merged.
+    """
+    import re
+    names = [re.sub(r"^\s+|\s+$", "", c.lower()).replace(" ", "_") for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"columns collide after normalising: {clashes}")
+    return df.toDF(*names)
+
+
 def keep_first(rows: DataFrame, group: str = "batch_id", order=("seq", "pos")) -> DataFrame:
     """Keep, per (group, location_name, time), the row earliest by ``order``.
 

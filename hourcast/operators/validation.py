@@ -67,3 +67,19 @@ def table_rule_counts(table: DataFrame, double_columns: list[str] | None = None)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("rule", F.col("violations").cast("bigint").alias("violations"))
+
+
+def conform_to_schema(batch: DataFrame, with_id: bool = False) -> DataFrame:
+    """Bind a batch by name to the stored table's columns and types (``id`` optional).
+
+    Extra columns are dropped and missing ones become NULL, so a batch with an added variable
+    still loads; the rules above are checked separately before anything is written.
+    """
+    from hourcast.schema import TABLE_SCHEMA
+    cols = []
+    for f in TABLE_SCHEMA.fields:
+        if f.name == "id" and not with_id:
+            continue
+        value = F.col(f.name) if f.name in batch.columns else F.lit(None)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return batch.select(*cols)

@@ -133,3 +133,16 @@ def test_partition_count_does_not_change_results(spark, data_dir):
     a = U.upsert_forecasts(table, batches).table
     b = U.upsert_forecasts(table.repartition(3), batches.repartition(5)).table
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_union_normalise_and_conform(spark):
+    import pytest
+    from hourcast.operators.validation import conform_to_schema
+    a = spark.createDataFrame([("A", 1.0)], "location_name STRING, ` Temperature_2m` DOUBLE")
+    b = spark.createDataFrame([("B", "x")], "location_name STRING, extra STRING")
+    u = B.union_batches([B.normalise_columns(a), b])
+    assert u.columns == ["location_name", "temperature_2m", "extra"]
+    assert conform_to_schema(u).columns[:2] == ["location_name", "latitude"]
+    clash = spark.createDataFrame([(1, 2)], "`Wind Speed` INT, `wind_speed ` INT")
+    with pytest.raises(ValueError, match="collide"):
+        B.normalise_columns(clash)

@@ -135,3 +135,26 @@ def test_requests_validation_and_fetching(spark):
     assert set(landed) == {1, 2} and all(r["run_id"] == 5 for r in landed.values())
     assert landed[1]["body"] is not None and landed[1]["http_status"] == 200
     assert landed[2]["body"] is None and landed[2]["error"].startswith("TimeoutError")
+
+
+def test_pipeline_fetches_lands_cleans_and_merges(spark, tmp_path):
+    from hourcast.plans.etl import run_pipeline
+    from tests.builders import table_rows
+    locs = spark.createDataFrame([(1, "A", 52.0, -1.0, None, 7, True, None),
+                                  (2, "B", 53.0, -2.0, None, 7, True, None)], LOCATION_SCHEMA)
+    variables = spark.createDataFrame([(0, "temperature_2m", "C", "double", True)],
+                                      VARIABLE_SCHEMA)
+    table = table_rows(spark, [{"id": 7, "location_name": "A",
+                                "time": ts(2026, 6, 1, 0), "temperature_2m": 9.0}])
+
+    def stub(url, timeout):
+        if "latitude=52.0" in url:
+            return 200, body()
+        raise TimeoutError("timed out")
+
+    out = run_pipeline(spark, locs, variables, table, str(tmp_path / "p"),
+                       "http://service.test/f", run_id=3, transport=stub)
+    rows = {(r["location_name"], r["time"].hour): r for r in out.collect()}
+    assert len(rows) == 3 and rows[("A", 0)]["id"] == 7
+    assert rows[("A", 0)]["temperature_2m"] == 1.5
+    assert sorted(r["id"] for r in rows.values()) == [7, 8, 9]
