@@ -86,10 +86,11 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int, partition: str | None =
     path = f"{folder}/epoch={epoch}"
     if _committed(df.sparkSession, path):
         return
-    writer = df.write.mode("append")
     if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+        # One file per partition value and epoch, not one per value and shuffle partition.
+        df.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def _read_epochs(spark: SparkSession, folder: str, schema: str, before: int | None = None,
@@ -186,15 +187,16 @@ def stream_extreme_alerts(spark: SparkSession, batches: DataFrame, root: str,
         alerts = in_first.groupBy(*KEY, "first_batch_id").agg(
             F.min("fetched_at").alias("first_fetched_at"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("_rules")))).alias("rules"))
-        # Earlier alerts are read back only for the days this micro-batch forecasts.
-        days = [r[0] for r in alerts.select(F.to_date("time")).distinct().collect()]
-        done = (_read_epochs(spark, alert_dir, ALERT_SCHEMA, before=epoch, extra=", day DATE")
-                .filter(F.col("day").isin(days)).select(*KEY))
-        fresh = alerts.join(done, KEY, "left_anti").withColumn("day", F.to_date("time"))
-        _write_epoch(fresh, alert_dir, epoch, partition="day")
+        # Earlier alerts are read back only for the months this micro-batch forecasts.
+        month = F.trunc("time", "month")
+        months = [r[0] for r in alerts.select(month).distinct().collect()]
+        done = (_read_epochs(spark, alert_dir, ALERT_SCHEMA, before=epoch, extra=", month DATE")
+                .filter(F.col("month").isin(months)).select(*KEY))
+        fresh = alerts.join(done, KEY, "left_anti").withColumn("month", month)
+        _write_epoch(fresh, alert_dir, epoch, partition="month")
 
     _run(batches, each, root + "/checkpoint", trigger)
-    return _read_epochs(spark, alert_dir, ALERT_SCHEMA, extra=", day DATE").select(
+    return _read_epochs(spark, alert_dir, ALERT_SCHEMA, extra=", month DATE").select(
         "location_name", "time", "first_batch_id", "first_fetched_at", "rules")
 
 
