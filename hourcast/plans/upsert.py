@@ -33,8 +33,8 @@ def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches:
     store = ForecastStore(spark, root)
     store.initialise(table, table_path)
 
-    def merge(current, rows):
-        result = merge_groups(current, rows, "batch_id", ("seq", "pos"))
+    def merge(current, rows, max_id):
+        result = merge_groups(current, rows, "batch_id", ("seq", "pos"), max_id=max_id)
         return result.table, result.summary
 
     store.apply(batch_rows(batches), "batch_id", merge, batches_per_commit)

@@ -118,8 +118,8 @@ def stream_upsert_batches(spark: SparkSession, batches: DataFrame, table: DataFr
     store = ForecastStore(spark, root + "/table")
     store.initialise(table, table_path)
 
-    def merge(current, rows):
-        result = merge_groups(current, rows, "batch_id", ("seq", "pos"))
+    def merge(current, rows, max_id):
+        result = merge_groups(current, rows, "batch_id", ("seq", "pos"), max_id=max_id)
         return result.table, result.summary
 
     def each(mb: DataFrame, epoch: int) -> None:

@@ -146,3 +146,27 @@ def test_union_normalise_and_conform(spark):
     clash = spark.createDataFrame([(1, 2)], "`Wind Speed` INT, `wind_speed ` INT")
     with pytest.raises(ValueError, match="collide"):
         B.normalise_columns(clash)
+
+
+def test_store_rewrites_only_touched_months(spark, tmp_path):
+    stored = table_rows(spark, [
+        {"id": 1, "location_name": "A", "time": ts(2026, 5, 31, 23), "temperature_2m": 1.0,
+         "fetched_at": ts(2026, 5, 1)},
+        {"id": 2, "location_name": "A", "time": ts(2026, 6, 1, 0), "temperature_2m": 2.0,
+         "fetched_at": ts(2026, 5, 1)}])
+    june = batch_rows(spark, [
+        {"batch_id": 1, "seq": 1, "pos": 0, "location_name": "A", "time": ts(2026, 6, 1, 0),
+         "temperature_2m": 5.0, "fetched_at": ts(2026, 5, 2)},
+        {"batch_id": 1, "seq": 1, "pos": 1, "location_name": "A", "time": ts(2026, 6, 1, 1),
+         "temperature_2m": 6.0, "fetched_at": ts(2026, 5, 2)}])
+    store = ForecastStore(spark, str(tmp_path / "s"))
+    store.initialise(stored)
+    before = {p["month"]: p["path"] for p in store._record()["parts"]}
+    out = U.upsert_into_store(spark, str(tmp_path / "s"), stored, june)
+    after = {p["month"]: p["path"] for p in store._record()["parts"]}
+    may = [m for m in before if m.month == 5][0]
+    jun = [m for m in before if m.month == 6][0]
+    assert after[may] == before[may] and after[jun] != before[jun]
+    rows = {(r["time"].day, r["time"].hour): (r["id"], r["temperature_2m"]) for r in out.collect()}
+    assert rows == {(31, 23): (1, 1.0), (1, 0): (2, 5.0), (1, 1): (3, 6.0)}
+    assert store._record()["max_id"] == 3
