@@ -165,3 +165,33 @@ def test_clean_rows_match(tables):
     assert got.keys() == expected.keys()
     for k in expected:
         assert got[k] == expected[k], k
+
+
+def test_london_clean_rows_match_zoneinfo(tables):
+    from zoneinfo import ZoneInfo
+    london = ZoneInfo("Europe/London")
+    data_dir, raw = tables
+    expected = {}
+    for rid, run, name, _, error, body in landed(data_dir):
+        if error is not None or body is None:
+            continue
+        reason, doc = decode(body)
+        if reason:
+            continue
+        times = {norm(k): v for k, v in doc["hourly"].items()}["time"]
+        for pos, t in enumerate(times):
+            local = read_time(t)
+            # fold=0: a repeated hour takes the earlier instant; a skipped hour keeps the
+            # offset in force before the change.
+            when = None if local is None else (local.replace(tzinfo=london, fold=0)
+                                               .astimezone(dt.timezone.utc).replace(tzinfo=None))
+            key = (run, name, when)
+            if key not in expected or (rid, pos) < expected[key]:
+                expected[key] = (rid, pos)
+    rows = S.clean_responses(raw, "Europe/London").select(
+        "run_id", "location_name", F.date_format("time", "yyyy-MM-dd HH:mm").alias("t"),
+        "response_id", "pos").collect()
+    got = {(r["run_id"], r["location_name"],
+            dt.datetime.strptime(r["t"], "%Y-%m-%d %H:%M") if r["t"] else None):
+           (r["response_id"], r["pos"]) for r in rows}
+    assert got == expected
