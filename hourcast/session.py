@@ -53,11 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint root; when the session has none (local runs), use a new scratch folder.
 

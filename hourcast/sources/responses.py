@@ -195,14 +195,6 @@ def clean_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
     return keep_first(flatten_responses(raw, source_zone), "run_id", ("response_id", "pos"))
 
 
-def duplicates_dropped(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
-    """Rows dropped per run by the keep-first rule (logged by the ETL run)."""
-    flat = flatten_responses(raw, source_zone)
-    per_key = flat.groupBy("run_id", "location_name", "time").agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.groupBy("run_id").agg(
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicates_dropped"))
-
-
 # ---------------------------------------------------------------- fetch health
 def fetch_health(raw: DataFrame) -> DataFrame:
     """Per location: attempts, failures, rate, last attempt and success, current failure streak."""
