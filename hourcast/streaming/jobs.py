@@ -221,29 +221,39 @@ HEALTH_STATE = ("attempts LONG, failures LONG, last_attempt_us LONG, last_succes
 
 
 def _health_update(key, batches, state):
-    """Fold one micro-batch of a location's fetches into its running health figures."""
+    """Fold one micro-batch of a location's fetches into its running health figures.
+
+    The state keeps counts, the latest attempt and success, the (requested_at, response_id)
+    order of the latest success and the orders of failures after it (the current streak), so
+    fetches may arrive in any order. Each micro-batch is folded with vectorised pandas.
+    """
+    pdf = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         (attempts, failures, last_attempt, last_success, ok_req, ok_id,
          streak_req, streak_ids) = state.get
-        streak = list(zip(streak_req or [], streak_ids or []))
     else:
         attempts = failures = 0
         last_attempt = last_success = ok_req = ok_id = None
-        streak = []
+        streak_req, streak_ids = [], []
+    failed_rows = pdf[pdf["failed"]]
+    ok_rows = pdf[~pdf["failed"]]
+    attempts += len(pdf)
+    failures += len(failed_rows)
+    if len(pdf):
+        batch_last = int(pdf["req_us"].max())
+        last_attempt = batch_last if last_attempt is None else max(last_attempt, batch_last)
+    received = ok_rows["rec_us"].dropna()
+    if len(received):
+        batch_success = int(received.max())
+        last_success = batch_success if last_success is None else max(last_success, batch_success)
     ok_order = None if ok_req is None else (ok_req, ok_id)
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            attempts += 1
-            order = (int(r.req_us), int(r.response_id))
-            last_attempt = order[0] if last_attempt is None else max(last_attempt, order[0])
-            if r.failed:
-                failures += 1
-                streak.append(order)
-            else:
-                if r.rec_us is not None and not pd.isna(r.rec_us):
-                    rec = int(r.rec_us)
-                    last_success = rec if last_success is None else max(last_success, rec)
-                ok_order = order if ok_order is None else max(ok_order, order)
+    if len(ok_rows):
+        best = ok_rows.sort_values(["req_us", "response_id"]).iloc[-1]
+        candidate = (int(best["req_us"]), int(best["response_id"]))
+        ok_order = candidate if ok_order is None else max(ok_order, candidate)
+    streak = list(zip(streak_req or [], streak_ids or []))
+    streak += list(zip(failed_rows["req_us"].astype("int64").tolist(),
+                       failed_rows["response_id"].astype("int64").tolist()))
     if ok_order is not None:
         streak = [o for o in streak if o > ok_order]
     state.update((attempts, failures, last_attempt, last_success,
