@@ -170,3 +170,18 @@ def test_store_rewrites_only_touched_months(spark, tmp_path):
     rows = {(r["time"].day, r["time"].hour): (r["id"], r["temperature_2m"]) for r in out.collect()}
     assert rows == {(31, 23): (1, 1.0), (1, 0): (2, 5.0), (1, 1): (3, 6.0)}
     assert store._record()["max_id"] == 3
+
+
+def test_long_name_rejects_the_batch_and_leaves_the_table(spark):
+    stored = _stored(spark)
+    b = batch_rows(spark, [
+        {"batch_id": 1, "seq": 1, "pos": 0, "location_name": "A", "time": ts(2026, 6, 1, 0),
+         "temperature_2m": 7.0, "fetched_at": ts(2026, 6, 1)},
+        {"batch_id": 1, "seq": 1, "pos": 1, "location_name": "N" * 101,
+         "time": ts(2026, 6, 1, 0), "fetched_at": ts(2026, 6, 1)}])
+    result = U.upsert_forecasts(stored, b)
+    assert [(r["status"], r["inserted"]) for r in result.summary.collect()] == [("skipped", 0)]
+    a = result.table.collect()
+    assert sorted((r["id"], str(r["temperature_2m"])) for r in a) == [(10, "1.0"), (11, "nan")]
+    rules = {r["rule"] for r in B.constraint_violations(b).collect()}
+    assert rules == {"name_too_long"}

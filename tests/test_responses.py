@@ -158,3 +158,15 @@ def test_pipeline_fetches_lands_cleans_and_merges(spark, tmp_path):
     assert len(rows) == 3 and rows[("A", 0)]["id"] == 7
     assert rows[("A", 0)]["temperature_2m"] == 1.5
     assert sorted(r["id"] for r in rows.values()) == [7, 8, 9]
+
+
+def test_run_with_only_failed_fetches_is_rejected(spark, tmp_path):
+    from hourcast.plans.etl import etl_run_summary, forecast_etl_run
+    from tests.builders import table_rows
+    table = table_rows(spark, [{"id": 1, "location_name": "A", "time": ts(2026, 6, 1, 0),
+                                "temperature_2m": 9.0}])
+    df = raw(spark, [body(), body()], errors={0: "Timeout", 1: "HTTPError: 503"})
+    summary = etl_run_summary(df, table).collect()
+    assert [(r["status"], r["failed"], r["inserted"]) for r in summary] == [("rejected", 2, 0)]
+    out = forecast_etl_run(spark, df, table, str(tmp_path / "etl")).collect()
+    assert [(r["id"], r["temperature_2m"]) for r in out] == [(1, 9.0)]
