@@ -23,6 +23,7 @@ from hourcast.functions import (
     exact, exact_avg, exact_sum, nan_to_null, round_exact, weather_condition,
 )
 from hourcast.functions.sqltext import dec, mean, mean_of, nn, rnd, utc, zoned
+from hourcast.operators.ranking import rank_within
 from hourcast.operators.series import (
     BUCKET, HOUR_US, OWN, with_previous, with_row_halo, with_time_halo,
 )
@@ -72,8 +73,7 @@ def daily_temperature_rank(table: DataFrame) -> DataFrame:
     """Rank locations within each UTC day by exact mean temperature, warmest first."""
     daily = table.groupBy(_day().alias("forecast_day"), "location_name").agg(
         exact_avg("temperature_2m").alias("_mean"))
-    w = Window.partitionBy("forecast_day").orderBy(F.col("_mean").desc_nulls_first())
-    return (daily.withColumn("temp_rank", F.rank().over(w).cast("bigint"))
+    return (rank_within(daily, "forecast_day", F.col("_mean").desc_nulls_first(), "temp_rank")
             .select("forecast_day", "location_name",
                     round_exact("_mean", 1).alias("avg_temp"), "temp_rank")
             .orderBy("forecast_day", "temp_rank", "location_name"))
@@ -306,9 +306,9 @@ def monthly_precipitation_rank(table: DataFrame) -> DataFrame:
     """Rank locations within each UTC month by exact total rain, wettest first, NULLs last."""
     monthly = table.groupBy(F.date_trunc("month", "time").alias("month"), "location_name").agg(
         exact_sum("precipitation").alias("_sum"))
-    w = Window.partitionBy("month").orderBy(F.col("_sum").desc_nulls_last())
-    return monthly.select("month", "location_name", round_exact("_sum", 1).alias("total_precip_mm"),
-                          F.rank().over(w).cast("bigint").alias("precip_rank"))
+    ranked = rank_within(monthly, "month", F.col("_sum").desc_nulls_last(), "precip_rank")
+    return ranked.select("month", "location_name",
+                         round_exact("_sum", 1).alias("total_precip_mm"), "precip_rank")
 
 
 def approx_temperature_quantiles(table: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -177,3 +177,16 @@ def test_quantiles_are_within_rank_error(spark):
     assert r["n"] == 1000
     for q, col in [(0.1, "p10"), (0.5, "p50"), (0.9, "p90")]:
         assert abs(r[col] - q * 1000) <= 10
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from hourcast.operators.ranking import rank_within
+    rnd = random.Random(3)
+    rows = [(g, rnd.choice([None, 1.0, 2.0, 2.0, 3.5, rnd.uniform(0, 9)]), i)
+            for i in range(600) for g in [i % 3]]
+    df = spark.createDataFrame(rows, "g INT, v DOUBLE, i INT")
+    for order in [F.col("v").desc_nulls_first(), F.col("v").desc_nulls_last()]:
+        mine = rank_within(df, "g", order, "r", partitions=7).select("i", "r")
+        plain = df.select("i", F.rank().over(Window.partitionBy("g").orderBy(order))
+                          .cast("bigint").alias("r"))
+        assert mine.exceptAll(plain).count() == 0 and plain.exceptAll(mine).count() == 0
