@@ -18,6 +18,7 @@ time such as ``"1 minute"`` to keep it running.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -72,25 +73,36 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
     return query
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (its job left a ``_SUCCESS`` marker)."""
+EPOCH_COMMIT_SCHEMA = "epoch BIGINT, attempt STRING"
+
+
+def _committed_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """(epoch, attempt) of every micro-batch whose rows were written completely."""
     try:
-        spark.read.text(path + "/_SUCCESS")
-        return True
+        return spark.read.schema(EPOCH_COMMIT_SCHEMA).json(f"{folder}/_commits/*")
     except AnalysisException:
-        return False
+        return spark.createDataFrame([], EPOCH_COMMIT_SCHEMA)
 
 
 def _write_epoch(df: DataFrame, folder: str, epoch: int, partition: str | None = None) -> None:
-    """Write one micro-batch's rows once: a replay of a finished epoch writes nothing."""
-    path = f"{folder}/epoch={epoch}"
-    if _committed(df.sparkSession, path):
+    """Write one micro-batch's rows exactly once.
+
+    Rows go to a new ``epoch=<n>/attempt=<id>`` folder, then a one-row commit record names that
+    attempt. A replay of an epoch that already has a record writes nothing, and readers join
+    rows with records, so an attempt interrupted at any point is never read.
+    """
+    spark = df.sparkSession
+    if _committed_epochs(spark, folder).filter(F.col("epoch") == epoch).limit(1).count():
         return
+    attempt = uuid.uuid4().hex
+    path = f"{folder}/epoch={epoch}/attempt={attempt}"
     if partition:
         # One file per partition value and epoch, not one per value and shuffle partition.
-        df.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
+        df.repartition(partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
     else:
-        df.write.mode("append").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(epoch, attempt)], EPOCH_COMMIT_SCHEMA).coalesce(1)
+     .write.mode("errorifexists").json(f"{folder}/_commits/{epoch}-{attempt}"))
 
 
 def _read_epochs(spark: SparkSession, folder: str, schema: str, before: int | None = None,
@@ -100,12 +112,16 @@ def _read_epochs(spark: SparkSession, folder: str, schema: str, before: int | No
     ``extra`` names further partition columns of the sink (``", run_id BIGINT"``); filters on
     them prune the folders read.
     """
-    full = schema + extra + ", epoch BIGINT"
+    full = schema + ", epoch BIGINT, attempt STRING" + extra
     try:
-        df = spark.read.schema(full).parquet(folder)
+        df = spark.read.schema(full).option("basePath", folder).parquet(f"{folder}/epoch=*")
     except AnalysisException:
-        return spark.createDataFrame([], full)
-    return df if before is None else df.filter(F.col("epoch") < before)
+        df = spark.createDataFrame([], full)
+    commits = _committed_epochs(spark, folder)
+    if before is not None:
+        df, commits = df.filter(F.col("epoch") < before), commits.filter(F.col("epoch") < before)
+    # The commit table has one row per micro-batch: small, and AQE broadcasts it by its size.
+    return df.join(commits, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 # ---------------------------------------------------------------- merge batches into the table
