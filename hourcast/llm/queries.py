@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.llm.decontamination import contaminated_documents
 from hourcast.llm.jaccard import similar_documents
 from hourcast.llm.language import fit_language, identify_language
 from hourcast.llm.mixing import cycled_weights, mix_sources
+from hourcast.llm.neighbours import nearest_neighbours
 from hourcast.llm.sharding import shard_documents
 from hourcast.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -58,3 +60,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document among 64."""
     return shard_documents(table(spark, data_dir, "documents"), SHARDS).select("doc_id", "shard")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return contaminated_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)

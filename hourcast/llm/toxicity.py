@@ -46,8 +46,8 @@ class ToxicityModel:
         return out
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: list[int], passes: int = 4, alpha: float = 0.3,
-             beta: float = 1.0, l1: float = 1.5, l2: float = 0.5) -> ToxicityModel:
+def fit_ftrl(rows: list[np.ndarray], labels: list[int], passes: int = 8, alpha: float = 2.0,
+             beta: float = 1.0, l1: float = 5.0, l2: float = 0.0) -> ToxicityModel:
     """Follow-the-regularised-leader over one row at a time, in the given order."""
     size = 1 << FEATURE_BITS
     z, n = np.zeros(size), np.zeros(size)
