@@ -14,6 +14,7 @@ from hourcast.llm.jaccard import similar_documents
 from hourcast.llm.language import fit_language, identify_language
 from hourcast.llm.mixing import cycled_weights, mix_sources
 from hourcast.llm.neighbours import nearest_neighbours
+from hourcast.llm.passages import repeated_passages
 from hourcast.llm.sharding import shard_documents
 from hourcast.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -71,3 +72,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all embeddings."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another one."""
+    return repeated_passages(table(spark, data_dir, "documents"))

@@ -8,7 +8,7 @@ a text of any length is scored whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
                          np.array([p[1] for p in pairs], np.float32), bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",),
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",),
                    text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row and its ``score`` between 0 and 1.
 
@@ -120,3 +120,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
     rows = docs.select(*keep, F.col(text).alias("_scored_text"))
     schema = docs.select(*keep).withColumn("score", F.lit(0.0)).schema
     return rows.mapInArrow(score, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose score reaches ``threshold``."""
+    renamed = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    scored = score_toxicity(renamed, model, renamed.columns, f"c{docs.columns.index(text)}")
+    return scored.filter(scored["score"] < threshold).drop("score").toDF(*docs.columns)
