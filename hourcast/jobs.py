@@ -12,6 +12,7 @@ the tables by a small aggregate.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from hourcast.sources.tables import read_table, table_path
 from hourcast.streaming import jobs as J
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark, d, name="hourly_forecasts"):
     return read_table(spark, d, name)
 
@@ -78,8 +82,8 @@ def compare_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_city_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    _t(spark, data_dir).createOrReplaceTempView("hourly_forecasts")
-    return R.register_avg_city_temp(spark, "hourly_forecasts")
+    """The view reads the table by its path, so every query sees the files that are there then."""
+    return R.register_avg_city_temp(spark, f"parquet.`{table_path(data_dir, 'hourly_forecasts')}`")
 
 
 def extreme_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +142,10 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.location_coverage(_t(spark, data_dir))
 
 
+def prevailing_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.prevailing_wind(_t(spark, data_dir))
+
+
 def table_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.table_integrity_check(_t(spark, data_dir))
 
@@ -231,7 +239,12 @@ def _raw(spark, d):
 
 
 def split_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.split_fetch_failures(_raw(spark, data_dir)).failures
+    """Failed fetches; usable responses are landed in order, and lost runs are logged."""
+    split = S.split_fetch_failures(_raw(spark, data_dir))
+    split.usable.write.parquet(work_dir(spark, "usable_responses"))
+    for run in split.failed_runs.toLocalIterator():
+        log.warning("run %s: all %s responses failed", run["run_id"], run["responses"])
+    return split.failures
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +252,10 @@ def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.quarantine_responses(_raw(spark, data_dir))
+    """Quarantined responses; their bodies are kept in a side table."""
+    side = work_dir(spark, "quarantine")
+    S.quarantined_bodies(_raw(spark, data_dir)).write.parquet(side)
+    return spark.read.parquet(side).select("response_id", "run_id", "location_name", "reason")
 
 
 def variable_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,18 +263,31 @@ def variable_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                    "forecast_variables"))
 
 
+def _cleaned(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
+    """Clean all responses, decoded once, and log how many duplicate rows each run loses."""
+    landed = work_dir(spark, "flat_responses")
+    S.flatten_responses(_raw(spark, data_dir), zone).write.parquet(landed)
+    rows = spark.read.parquet(landed)
+    E.log_duplicates(rows)
+    return B.keep_first(rows, "run_id", ("response_id", "pos"))
+
+
 def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.clean_responses(_raw(spark, data_dir))
+    return _cleaned(spark, data_dir, "UTC")
 
 
 def clean_responses_london_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.clean_responses(_raw(spark, data_dir), source_zone="Europe/London")
+    return _cleaned(spark, data_dir, "Europe/London")
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.fetch_health(_raw(spark, data_dir))
 
 
+def fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.fetch_latency(_raw(spark, data_dir))
+
+
 def stale_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stale_locations(read_table(spark, data_dir, "locations"), _raw(spark, data_dir))
 

@@ -10,7 +10,7 @@ from hourcast.functions.sqltext import dec as dec_sql
 from hourcast.functions.sqltext import nn as nn_sql
 from hourcast.functions.sqltext import rnd as rnd_sql
 from hourcast.operators.validation import batch_violations
-from hourcast.schema import BATCH_COLUMNS, DOUBLE_MEASURES, KEY
+from hourcast.schema import BATCH_COLUMNS, DOUBLE_COLUMNS, DOUBLE_MEASURES, KEY
 
 
 def union_batches(frames: list[DataFrame]) -> DataFrame:
@@ -53,8 +53,8 @@ def dedupe_batches(batches: DataFrame) -> DataFrame:
 
 
 def measures_nan_to_null(rows: DataFrame) -> DataFrame:
-    """NaN in any double measure becomes NULL (incoming batches store missing as NULL)."""
-    return rows.select(*[nan_to_null(c).alias(c) if c in DOUBLE_MEASURES else F.col(c)
+    """NaN in any double column, coordinates included, becomes NULL."""
+    return rows.select(*[nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c)
                          for c in rows.columns])
 
 

@@ -152,6 +152,26 @@ def register_avg_city_temp(spark: SparkSession, table_view: str = "hourly_foreca
     return spark.table(view)
 
 
+def prevailing_wind(table: DataFrame) -> DataFrame:
+    """Per location and UTC month: mean wind speed, and strength and direction of the mean wind vector.
+
+    Directions are averaged as vectors, so equal winds from 350 and 10 degrees give 0, not 180.
+    Winds that cancel out (below 0.001 km/h) have no direction.
+    """
+    speed, degrees = nan_to_null("wind_speed_10m"), nan_to_null("wind_direction_10m")
+    rows = table.select("location_name", F.date_trunc("month", "time").alias("month"), speed.alias("_v"),
+                        F.radians(degrees).alias("_a")).filter("_v is not null and _a is not null")
+    means = rows.groupBy("location_name", "month").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("_v").alias("mean_speed_kmh"),
+        F.avg(F.col("_v") * F.cos("_a")).alias("_x"), F.avg(F.col("_v") * F.sin("_a")).alias("_y"))
+    length = F.hypot("_x", "_y")
+    angle = F.round(F.pmod(F.degrees(F.atan2("_y", "_x")), F.lit(360.0)), 1)
+    return means.select("location_name", "month", "hours", "mean_speed_kmh",
+                        F.when(length < 0.001, 0.0).otherwise(length).alias("resultant_speed_kmh"),
+                        F.when(length >= 0.001, F.when(angle >= 360, 0.0).otherwise(angle))
+                        .alias("prevailing_direction"))
+
+
 def extreme_conditions(table: DataFrame, hot: float = 30, cold: float = 0, gale: float = 50,
                        downpour: float = 3) -> DataFrame:
     """Hours that break any threshold, with one flag per rule; missing values break none."""

@@ -17,9 +17,9 @@ def batch_rows(batches: DataFrame) -> DataFrame:
     return measures_nan_to_null(dedupe_batches(batches))
 
 
-def upsert_forecasts(table: DataFrame, batches: DataFrame) -> MergeResult:
+def upsert_forecasts(table: DataFrame, batches: DataFrame, rewrite: bool = True) -> MergeResult:
     """Merge all batches, in ascending batch_id, into ``table`` (pure; nothing is written)."""
-    return merge_groups(table, batch_rows(batches), "batch_id", ("seq", "pos"))
+    return merge_groups(table, batch_rows(batches), "batch_id", ("seq", "pos"), rewrite=rewrite)
 
 
 def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches: DataFrame,
@@ -43,12 +43,12 @@ def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches:
 
 def upsert_summary(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: applied or skipped, rows kept, keys inserted and keys updated."""
-    return upsert_forecasts(table, batches).summary
+    return upsert_forecasts(table, batches, rewrite=False).summary
 
 
 def stale_overwrites(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Final rows whose fetch time is older than another version of the key applied before."""
-    return upsert_forecasts(table, batches).stale.select(
+    return upsert_forecasts(table, batches, rewrite=False).stale.select(
         *KEY, "batch_id", "final_fetched_at", "newest_fetched_at")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -54,13 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint root; when the session has none (local runs), use a new scratch folder.
+    """The checkpoint root; a local session that has none gets a new scratch folder.
 
-    On a cluster ``spark.checkpoint.dir`` must name shared storage and is read as given.
+    On a cluster executors do not share the driver's disk, so there a missing
+    ``spark.checkpoint.dir`` is an error.
     """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise
         local = tempfile.mkdtemp(prefix="hourcast-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
         spark.conf.set("spark.checkpoint.dir", local)
@@ -74,12 +79,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def spread(df):
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+    """Deal ``df`` out over ``spark.sql.shuffle.partitions`` tasks.
 
-    Small landed tables (a few large JSON bodies in one row group) would otherwise be parsed by
-    a single task; large inputs already have enough partitions and are left unshuffled.
+    Landed responses are few, large rows that are costly to decode, so a scan's own partitions
+    would leave much of a cluster idle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

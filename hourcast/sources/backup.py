@@ -36,13 +36,18 @@ def _escape(c: Column) -> Column:
 
 
 def _double_text(c: Column) -> Column:
+    """Shortest decimal text; a value written with an exponent has its point moved instead."""
     text = c.cast("string")
-    plain = F.regexp_replace(text, r"\.0$", "")
-    # Java writes very small or large magnitudes with an exponent; write those as plain decimals.
-    expanded = F.regexp_replace(F.regexp_replace(
-        c.cast(T.DecimalType(38, 18)).cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(F.isnan(c), F.lit("NaN")).when(text.contains("E") & ~text.contains("Infinity"),
-                                                  expanded).otherwise(plain)
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, power = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, pattern, 2),
+                      F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    rest = F.substr(digits, power + 2)
+    large = F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return (F.when(F.isnan(c), F.lit("NaN")).when(power < 0, F.concat(sign, small))
+            .when(power >= 0, F.concat(sign, large)).otherwise(F.regexp_replace(text, r"\.0$", "")))
 
 
 def _time_text(c: Column) -> Column:

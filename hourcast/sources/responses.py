@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import normalise_name
@@ -185,7 +185,7 @@ def flatten_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
             F.col("elevation_m"), when.alias("time")]
     for i, m in enumerate(MEASURES):
         value = _lenient_number(F.col(f"_e.m{i}"))
-        cols.append((value.cast("int") if m in INT_MEASURES else value).alias(m))
+        cols.append((value.try_cast("int") if m in INT_MEASURES else value).alias(m))
     cols.append(F.col("received_at").alias("fetched_at"))
     return d.select(*cols)
 
@@ -220,6 +220,26 @@ def fetch_health(raw: DataFrame) -> DataFrame:
                     F.col("consecutive_failures").cast("bigint").alias("consecutive_failures")))
 
 
+def fetch_latency(raw: DataFrame) -> DataFrame:
+    """Per location and UTC day of the request: response times of successful fetches in milliseconds.
+
+    The median and the 95th percentile are latencies that occurred (nearest rank).
+    """
+    ms = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1000.0)
+    rows = raw.filter(~failed() & F.col("received_at").isNotNull()).select(
+        "location_name", F.to_date("requested_at").alias("fetch_day"), ms.alias("ms"))
+    day = Window.partitionBy("location_name", "fetch_day")
+    placed = (rows.withColumn("_n", F.count(F.lit(1)).over(day))
+              .withColumn("_place", F.row_number().over(day.orderBy("ms"))))
+
+    def at(percent: int) -> Column:
+        place = F.floor((F.col("_n") * percent + 99) / 100)
+        return F.max(F.when(F.col("_place") == place, F.col("ms")))
+    return placed.groupBy("location_name", "fetch_day").agg(
+        F.count(F.lit(1)).alias("fetches"), F.min("ms").alias("min_ms"), at(50).alias("median_ms"),
+        at(95).alias("p95_ms"), F.max("ms").alias("max_ms"))
+
+
 def stale_locations(locations: DataFrame, raw: DataFrame, cutoff="2026-12-01 00:00:00") -> DataFrame:
     """Active locations with no successful fetch received since ``cutoff``."""
     from hourcast.operators.reports import _instant

@@ -4,8 +4,8 @@ Every job reads a Parquet table as a file stream, keeps its progress in a Struct
 checkpoint and makes each micro-batch's effect idempotent, so a restart after any failure gives
 the same final result with nothing lost or counted twice:
 
-* sinks written per micro-batch go to their own ``epoch=<id>`` folder, overwritten when Spark
-  replays that micro-batch after a restart;
+* every attempt at a micro-batch writes a new folder, and a commit record names the one that
+  counts, so a replayed micro-batch adds nothing;
 * the merged forecast table lives in a ``ForecastStore`` whose commit log records the last
   applied batch, so a replayed batch is never applied twice;
 * fetch health keeps per-location running state in Spark's state store
@@ -45,11 +45,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ---------------------------------------------------------------- sources and sinks
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet file(s) of table ``name`` in ``data_dir`` (``name.parquet`` or parts)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` of ``data_dir``, whether ``name.parquet`` is one file or a folder of parts.
+
+    A file source needs a folder or a pattern; the pattern here matches exactly the one path.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
@@ -97,8 +100,8 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int, partition: str | None =
     attempt = uuid.uuid4().hex
     path = f"{folder}/epoch={epoch}/attempt={attempt}"
     if partition:
-        # One file per partition value and epoch, not one per value and shuffle partition.
-        df.repartition(partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
+        # Ranges of (partition value, key): few files per value, yet a large value spans many tasks.
+        df.repartitionByRange(partition, *KEY).write.mode("errorifexists").partitionBy(partition).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     (spark.createDataFrame([(epoch, attempt)], EPOCH_COMMIT_SCHEMA).coalesce(1)
