@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hourcast.llm.texts import hashed_sample, settled
 
 SAMPLE_ROWS = 20_000
-LIST_ROWS = 200
-#: Bound on the centroids, which every task holds.
+#: Bound on the centroids, which every task holds. Up to it there are about as many lists as each
+#: has rows (the square root of all), so a query compares and returns less than in proportion.
 MAX_LISTS = 4096
 REPLICAS = 4
 PART_ROWS = 5_000
@@ -122,7 +122,7 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
-                       vector: str = "embedding", reach: float = 1.3, boundary: float = 1.05) -> DataFrame:
+                       vector: str = "embedding", reach: float = 1.15, boundary: float = 1.1) -> DataFrame:
     """For every row marked by ``is_query`` its ``k`` nearest other rows found: ``query_id``,
     ``rank`` (from 1), ``key`` and ``score``, the Euclidean distance; ties go to the smaller key.
 
@@ -140,7 +140,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     if common is None:
         return spark.createDataFrame([], schema).withColumn("rank", F.lit(1)).select(*renamed)
     rows = rows.filter(F.size("v") == common["d"])
-    wanted = min(MAX_LISTS, -(-common["count"] // LIST_ROWS))
+    wanted = min(MAX_LISTS, round(common["count"] ** 0.5))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [_matrix(batch.column("v")) for batch in batches if batch.num_rows]
