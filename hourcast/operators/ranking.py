@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 BEFORE = (Window.unboundedPreceding, -1)
 
 
-def rank_within(df: DataFrame, group: str, order: Column, out: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, group: str, order: Column, out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
     """Add ``out`` = rank() over (partition by ``group`` order by ``order``) as a bigint.
 
     ``order`` is a sort order such as ``F.col("v").desc_nulls_first()``. The range-partitioned
     rows are checkpointed so the partition of every row is fixed before it is counted.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
-    ranged = (df.repartitionByRange(F.col(group).asc_nulls_first(), order)
+    ranges = [partitions] if partitions else []
+    ranged = (df.repartitionByRange(*ranges, F.col(group).asc_nulls_first(), order)
               .withColumn("_pid", F.spark_partition_id()).checkpoint())
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(*BEFORE)
     offsets = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n")).select(
