@@ -124,15 +124,17 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def fit_language(docs: DataFrame, rows_per_language: int = MAX_ROWS_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``docs`` (``text``, ``lang``); rows with a NULL in either or no letter are ignored.
 
-    At most about ``rows_per_language`` texts of each language, chosen by a hash of the text,
-    feed the regression. Without usable rows the model knows no language.
+    At most about ``rows_per_language`` different texts of each language, chosen by a hash of the
+    text, feed the regression. Without usable rows the model knows no language.
     """
     usable = docs.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     held, total = document_frequencies(usable)
     idf = np.log((1.0 + total) / (1.0 + held)) + 0.1
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30))
-    sample = usable.join(sizes, "lang").filter(place < F.lit(float(rows_per_language)) / F.col("_n") * (1 << 30))
+    # Copies share a place, so of a text with many copies one stands for all.
+    sample = (usable.join(sizes, "lang").filter(place < F.lit(float(rows_per_language)) / F.col("_n") * (1 << 30))
+              .select("text", "lang").distinct())
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, names = [], []
@@ -161,7 +163,7 @@ def fit_language(docs: DataFrame, rows_per_language: int = MAX_ROWS_PER_LANGUAGE
                 "weight": pa.array([scaled.tolist()], pa.list_(pa.float64())),
                 "bias": [float(bias[k])], "temperature": [temperature]})
 
-    fitted = sorted(sample.select("text", "lang").repartition(1).mapInArrow(
+    fitted = sorted(sample.repartition(1).mapInArrow(
         fit, "lang string, feature array<int>, weight array<double>, bias double, temperature double"
     ).collect())
     weights = np.zeros((1 << FEATURE_BITS, len(fitted)), np.float32)
