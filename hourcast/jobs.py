@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import batches as B
+from hourcast.operators import repair as RP
 from hourcast.operators import reports as R
 from hourcast.plans import etl as E
 from hourcast.plans import upsert as U
+from hourcast.plans.store import ForecastStore
 from hourcast.session import work_dir
 from hourcast.sources import backup as BK
 from hourcast.sources import requests as Q
@@ -146,6 +148,17 @@ def prevailing_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.prevailing_wind(_t(spark, data_dir))
 
 
+def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.fill_missing_hours(_t(spark, data_dir))
+
+
+def correct_stored_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corrected table as a complete new snapshot and return it."""
+    store = ForecastStore(spark, work_dir(spark, "correct_stored_times"))
+    store.initialise(RP.correct_stored_times(_t(spark, data_dir)))
+    return store.read()
+
+
 def table_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.table_integrity_check(_t(spark, data_dir))
 
@@ -186,6 +199,13 @@ def latest_forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.latest_forecast_as_of(batches, midpoint_fetch_time(batches))
 
 
+def forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of all forecasts as a table and return it."""
+    path = work_dir(spark, "forecast_history")
+    B.forecast_history(_b(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.forecast_revisions(_b(spark, data_dir))
 
@@ -301,6 +321,11 @@ def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "forecast_variables"))
 
 
+def plan_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.plan_fetches(read_table(spark, data_dir, "locations"),
+                          read_table(spark, data_dir, "forecast_variables"), _raw(spark, data_dir))
+
+
 def validate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validate_locations(read_table(spark, data_dir, "locations"))
 
@@ -327,6 +352,12 @@ def forecast_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
                               table_path=table_path(data_dir, "hourly_forecasts"))
 
 
+def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all responses into a new table with a column for each enabled variable."""
+    listed = Q.enabled_variables(read_table(spark, data_dir, "forecast_variables")).split(",")
+    return E.first_load(spark, _raw(spark, data_dir), listed, work_dir(spark, "first_load"))
+
+
 # ---------------------------------------------------------------- backups
 def export_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines of the table; the text dump is written under a new work folder."""
@@ -335,13 +366,16 @@ def export_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore, check the rules, write the table as a store snapshot and return it."""
-    from hourcast.plans.store import ForecastStore
     restored = BK.checked_restore(read_table(spark, data_dir, "backup_lines"))
     store = ForecastStore(spark, work_dir(spark, "restore_backup"))
     store.initialise(restored)
     return store.read()
 
 
+def verify_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BK.verify_backup(read_table(spark, data_dir, "backup_lines"), _t(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streaming
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.stream_upsert_batches(spark, J.batch_stream(spark, data_dir), _t(spark, data_dir),

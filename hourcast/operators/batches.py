@@ -10,7 +10,7 @@ from hourcast.functions.sqltext import dec as dec_sql
 from hourcast.functions.sqltext import nn as nn_sql
 from hourcast.functions.sqltext import rnd as rnd_sql
 from hourcast.operators.validation import batch_violations
-from hourcast.schema import BATCH_COLUMNS, DOUBLE_COLUMNS, DOUBLE_MEASURES, KEY
+from hourcast.schema import BATCH_COLUMNS, DOUBLE_COLUMNS, DOUBLE_MEASURES, KEY, MEASURES
 
 
 def union_batches(frames: list[DataFrame]) -> DataFrame:
@@ -107,6 +107,26 @@ def latest_forecast_as_of(batches: DataFrame, as_of) -> DataFrame:
                     "surface_pressure"))
 
 
+def forecast_history(batches: DataFrame) -> DataFrame:
+    """Successive forecasts of every location and hour, with the period in which each was current.
+
+    Fetches are taken in the order of ``fetched_at``; of several at one moment the largest batch
+    counts. A fetch that repeats all measures of the one before starts no new version.
+    """
+    # One shuffle on the key serves every window below.
+    timed = batches.select(*BATCH_COLUMNS).filter(F.col("time").isNotNull()).repartition(*KEY)
+    rows = measures_nan_to_null(keep_first(timed))
+    same_moment = Window.partitionBy(*KEY, "fetched_at").orderBy(F.col("batch_id").desc())
+    series = Window.partitionBy(*KEY).orderBy("fetched_at")
+    measures = F.struct(*MEASURES)
+    versions = (rows.withColumn("_rn", F.row_number().over(same_moment)).filter("_rn = 1")
+                .withColumn("_before", F.lag(measures).over(series))
+                .filter(~measures.eqNullSafe(F.col("_before"))))
+    return versions.select(
+        *KEY, F.row_number().over(series).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(series).alias("valid_to"), "batch_id", *MEASURES)
+
+
 def forecast_revisions(batches: DataFrame) -> DataFrame:
     """Per key: how many batches forecast it, when, and how far their temperatures spread."""
     rows = _kept_timed(batches)
@@ -206,3 +226,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY location_name, "time"
       FROM k WHERE "time" IS NOT NULL AND fetched_at <= (SELECT as_of FROM m))
 WHERE r = 1
 """
+
+_HISTORY_MEASURES = ", ".join(f"{nn_sql(m)} AS {m}" if m in DOUBLE_MEASURES else m for m in MEASURES)
+_HISTORY_CHANGED = " OR ".join(f"{m} IS DISTINCT FROM lag({m}) OVER o" for m in MEASURES)
+FORECAST_HISTORY_SQL = f"""
+WITH k AS ({KEPT_BATCH_ROWS_SQL}),
+u AS (SELECT location_name, "time", batch_id, fetched_at, {_HISTORY_MEASURES} FROM k WHERE "time" IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY location_name, "time", fetched_at ORDER BY batch_id DESC) = 1),
+c AS (SELECT *, lag(batch_id) OVER o IS NULL OR {_HISTORY_CHANGED} AS fresh
+      FROM u WINDOW o AS (PARTITION BY location_name, "time" ORDER BY fetched_at))
+SELECT location_name, "time", row_number() OVER o AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER o AS valid_to, batch_id, {", ".join(MEASURES)}
+FROM c WHERE fresh WINDOW o AS (PARTITION BY location_name, "time" ORDER BY fetched_at)
+"""

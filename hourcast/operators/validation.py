@@ -8,13 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourcast.functions import name_too_long
-from hourcast.schema import DOUBLE_COLUMNS, KEY
-
-TABLE_RULES = ["null_id", "null_location_name", "null_time", "name_too_long",
-               "duplicate_id", "duplicate_key", "nan_value"]
-BATCH_RULES = ["null_location_name", "null_time", "name_too_long"]
+from hourcast.schema import DOUBLE_COLUMNS, KEY, TABLE_SCHEMA
 
 
 def batch_rule_flags() -> dict:
@@ -69,15 +66,14 @@ def table_rule_counts(table: DataFrame, double_columns: list[str] | None = None)
     return out.select("rule", F.col("violations").cast("bigint").alias("violations"))
 
 
-def conform_to_schema(batch: DataFrame, with_id: bool = False) -> DataFrame:
+def conform_to_schema(batch: DataFrame, with_id: bool = False, schema: StructType = TABLE_SCHEMA) -> DataFrame:
     """Bind a batch by name to the stored table's columns and types (``id`` optional).
 
     Extra columns are dropped and missing ones become NULL, so a batch with an added variable
     still loads; the rules above are checked separately before anything is written.
     """
-    from hourcast.schema import TABLE_SCHEMA
     cols = []
-    for f in TABLE_SCHEMA.fields:
+    for f in schema.fields:
         if f.name == "id" and not with_id:
             continue
         value = F.col(f.name) if f.name in batch.columns else F.lit(None)

@@ -20,13 +20,10 @@ DOUBLE_MEASURES = [m for m in MEASURES if m != "weather_code"]
 INT_MEASURES = ["weather_code"]
 
 # Columns of the stored forecast table, in table order.
-TABLE_COLUMNS = [
-    "id", "location_name", "latitude", "longitude", "elevation_m", "time",
-    *MEASURES, "fetched_at",
-]
+PLACE_COLUMNS = ["id", "location_name", "latitude", "longitude", "elevation_m", "time"]
+TABLE_COLUMNS = [*PLACE_COLUMNS, *MEASURES, "fetched_at"]
 # Values that a merge overwrites on a known key; the others keep their first value.
 OVERWRITTEN = [*MEASURES, "fetched_at"]
-KEPT_ON_UPDATE = ["id", "latitude", "longitude", "elevation_m"]
 DOUBLE_COLUMNS = ["latitude", "longitude", "elevation_m", *DOUBLE_MEASURES]
 
 MAX_NAME_LENGTH = 100
@@ -56,20 +53,28 @@ def _fields(spec):
     return T.StructType([T.StructField(n, t, True) for n, t in spec])
 
 
-_MEASURE_FIELDS = [
-    (m, T.IntegerType() if m in INT_MEASURES else T.DoubleType()) for m in MEASURES
-]
+def _measure_fields(variables):
+    return [(v, T.IntegerType() if v in INT_MEASURES else T.DoubleType()) for v in variables]
 
-TABLE_SCHEMA = _fields([
-    ("id", T.LongType()),
-    ("location_name", T.StringType()),
-    ("latitude", T.DoubleType()),
-    ("longitude", T.DoubleType()),
-    ("elevation_m", T.DoubleType()),
-    ("time", T.TimestampType()),
-    *_MEASURE_FIELDS,
-    ("fetched_at", T.TimestampType()),
-])
+
+_MEASURE_FIELDS = _measure_fields(MEASURES)
+
+
+def table_schema(variables: list[str]) -> T.StructType:
+    """Schema of a stored forecast table with one column per hourly variable."""
+    return _fields([
+        ("id", T.LongType()),
+        ("location_name", T.StringType()),
+        ("latitude", T.DoubleType()),
+        ("longitude", T.DoubleType()),
+        ("elevation_m", T.DoubleType()),
+        ("time", T.TimestampType()),
+        *_measure_fields(variables),
+        ("fetched_at", T.TimestampType()),
+    ])
+
+
+TABLE_SCHEMA = table_schema(MEASURES)
 
 BATCH_SCHEMA = _fields([
     ("batch_id", T.LongType()),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast.operators.validation import table_rule_counts
-from hourcast.schema import TABLE_COLUMNS, TABLE_SCHEMA
+from hourcast.schema import KEY, TABLE_COLUMNS, TABLE_SCHEMA
 
 NULL_TOKEN = "\\N"
 END_OF_DATA = "\\."
@@ -148,3 +148,21 @@ def checked_restore(lines: DataFrame) -> DataFrame:
         raise ValueError("restored table breaks its rules: "
                          + ", ".join(f"{r['rule']}={r['violations']}" for r in bad))
     return table
+
+
+def verify_backup(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Every location and hour that the dump or the table lacks, or whose columns differ.
+
+    NULL equals NULL and NaN equals NaN. A dump of the same table gives no rows.
+    """
+    others = sorted(c for c in TABLE_COLUMNS if c not in KEY)
+    def side(df, name):
+        return df.select(*KEY, F.struct(*others).alias(name))
+    both = side(restore_backup(lines), "_dump").join(side(table, "_table"), KEY, "full_outer")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_dump.{c}").eqNullSafe(F.col(f"_table.{c}")), F.lit(c)) for c in others]))
+    status = (F.when(F.col("_table").isNull(), "only_in_backup").when(F.col("_dump").isNull(), "only_in_table")
+              .when(F.size(changed) > 0, "changed"))
+    return both.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        *KEY, "status", F.col("_dump.id").alias("backup_id"), F.col("_table.id").alias("table_id"),
+        F.when(F.col("status") == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))

@@ -158,36 +158,42 @@ def variable_name_audit(raw: DataFrame, variables: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- flattening
-def flatten_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
+def flatten_responses(raw: DataFrame, source_zone: str = "UTC", variables: list[str] = MEASURES,
+                      keep_malformed: bool = False) -> DataFrame:
     """One typed row per hour of every valid usable response (before de-duplication).
 
     Time text is wall-clock time in ``source_zone``: ``UTC`` reads it as UTC, a region such as
     ``Europe/London`` converts it to the instant (the earlier one for a repeated hour).
+    ``variables`` names the hourly variables that become columns. With ``keep_malformed`` a body
+    that cannot be flattened is kept as one row without ``pos``, with its ``reason`` and ``body``,
+    so that writing the result once serves both loading and quarantine.
     """
     d = decode(raw.filter(~failed()))
     # Zip the time array with every measure array once, then explode the zipped structs: each
     # output row then reads only its own elements. An absent variable becomes NULL elements.
     n = F.size("_time")
     arrays = [F.col("_time").alias("t")]
-    for i, m in enumerate(MEASURES):
+    for i, m in enumerate(variables):
         arr = F.try_variant_get(F.col("_hnorm")[m], "$", "array<variant>")
         nulls = F.array_repeat(F.lit(None).cast("variant"), n)
         arrays.append(F.coalesce(arr, nulls).alias(f"m{i}"))
     # Malformed bodies explode to no rows (a generator, not a filter: see ``_where``).
     hours = F.when(F.col("reason").isNull(), F.arrays_zip(*arrays))
+    explode = F.posexplode_outer if keep_malformed else F.posexplode
+    malformed = ["reason", F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")] if keep_malformed else []
     d = d.select("run_id", "response_id", "location_name", "latitude", "longitude",
-                 "elevation_m", "received_at", F.posexplode(hours).alias("pos", "_e"))
+                 "elevation_m", "received_at", *malformed, explode(hours).alias("pos", "_e"))
     text = F.try_variant_get("_e.t", "$", "string")
     local = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
     when = local if source_zone == "UTC" else F.to_utc_timestamp(local, source_zone)
     cols = [F.col("run_id"), F.col("response_id"), F.col("pos").cast("int").alias("pos"),
             F.col("location_name"), F.col("latitude"), F.col("longitude"),
             F.col("elevation_m"), when.alias("time")]
-    for i, m in enumerate(MEASURES):
+    for i, m in enumerate(variables):
         value = _lenient_number(F.col(f"_e.m{i}"))
         cols.append((value.try_cast("int") if m in INT_MEASURES else value).alias(m))
     cols.append(F.col("received_at").alias("fetched_at"))
-    return d.select(*cols)
+    return d.select(*cols, *(["reason", "body"] if keep_malformed else []))
 
 
 def clean_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
