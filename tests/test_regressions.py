@@ -40,7 +40,7 @@ def test_second_run_decodes_nothing_and_lists_late_responses(spark, small_dir, t
     root = str(tmp_path / "etl")
     once = forecast_etl_run(spark, raw.filter(F.col("response_id") != first), table, root).count()
     assert forecast_etl_run(spark, raw, table, root).count() == once
-    flat = [spark.read.parquet(f"{root}/calls/{c}/flat").count() for c in os.listdir(f"{root}/calls")]
+    flat = [spark.read.parquet(f"{root}/calls/{c}/decoded").count() for c in os.listdir(f"{root}/calls")]
     assert sorted(flat)[0] == 0 and sorted(flat)[1] > 0
     assert [r["response_id"] for r in spark.read.parquet(f"{root}/calls/*/late").collect()] == [first]
 
