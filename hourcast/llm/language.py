@@ -132,8 +132,9 @@ def fit_language(docs: DataFrame, rows_per_language: int = MAX_ROWS_PER_LANGUAGE
     idf = np.log((1.0 + total) / (1.0 + held)) + 0.1
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30))
+    # One row per language, as many as the model has columns, so this side may be broadcast.
     # Copies share a place, so of a text with many copies one stands for all.
-    sample = (usable.join(sizes, "lang").filter(place < F.lit(float(rows_per_language)) / F.col("_n") * (1 << 30))
+    sample = (usable.join(F.broadcast(sizes), "lang").filter(place < F.lit(float(rows_per_language)) / F.col("_n") * (1 << 30))
               .select("text", "lang").distinct())
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
