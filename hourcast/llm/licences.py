@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourcast.llm.texts import settled
+
 #: Usual one-line notices by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -59,9 +61,10 @@ def telling_terms(weighted: DataFrame, similarity: float) -> list[str]:
     """Terms of which a line must have one to be as similar as asked to any notice.
 
     Of every notice the heaviest terms are taken until the rest alone cannot reach the cosine.
+    Terms of a single character come last, because ordinary lines are full of them.
     """
-    rest = Window.partitionBy("licence", "notice").orderBy(F.desc("weight"), "term").rowsBetween(
-        0, Window.unboundedFollowing)
+    rest = Window.partitionBy("licence", "notice").orderBy(
+        F.length("term") == 1, F.desc("weight"), "term").rowsBetween(0, Window.unboundedFollowing)
     left = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(rest)) / F.col("norm")
     return sorted(r[0] for r in weighted.withColumn("_left", left).filter(F.col("_left") >= similarity)
                   .select("term").distinct().collect())
@@ -81,8 +84,9 @@ def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None,
     # A word that no notice has is as rare as can be.
     unknown = F.log(F.lit(len(notices or NOTICES) + 1.0)) + 0.1
     idf = weighted.select("term", (F.col("weight") / F.col("times")).alias("idf")).distinct()
-    counted = (lines.select("path", "line", F.explode(terms(F.col("content"))).alias("term"))
-               .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n")))
+    # Written once: the few lines left are read for their lengths and for their products.
+    counted = settled(lines.select("path", "line", F.explode(terms(F.col("content"))).alias("term"))
+                      .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n")))
     valued = counted.join(F.broadcast(idf), "term", "left").withColumn(
         "value", F.col("n") * F.coalesce("idf", unknown))
     norms = valued.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
@@ -108,7 +112,7 @@ def scan_licences(files: DataFrame, notices: list[tuple[str, str]] | None = None
     that of the licence file it inherits from. All three are NULL where nothing applies, as for a
     NULL path. Existing columns with these names are replaced.
     """
-    own = file_notices(files, notices, similarity, path, text)
+    own = settled(file_notices(files, notices, similarity, path, text))
     name = F.substring_index("path", "/", -1)
     declared = own.filter(name.rlike(LICENCE_FILE)).withColumn(
         "directory", F.regexp_replace("path", r"/?[^/]*$", "")).groupBy("directory").agg(
