@@ -79,7 +79,9 @@ def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None,
     weighted = weighted_notices(notices_frame(files.sparkSession, notices or NOTICES))
     telling = telling_terms(weighted, similarity)
     pattern = r"(?<![\p{L}\p{N}])(" + "|".join(map(re.escape, telling)) + r")(?![\p{L}\p{N}])"
-    lines = (files.select(F.col(path).alias("path"), F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line", "content"))
+    # Most files have no telling term at all and are never split into lines.
+    lines = (files.filter(F.lower(text).rlike(pattern))
+             .select(F.col(path).alias("path"), F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line", "content"))
              .withColumn("content", F.lower("content")).filter(F.col("content").rlike(pattern)))
     # A word that no notice has is as rare as can be.
     unknown = F.log(F.lit(len(notices or NOTICES) + 1.0)) + 0.1
