@@ -7,6 +7,7 @@ without a notice of its own inherits the licence declared by the licence file (`
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,6 +71,24 @@ def telling_terms(weighted: DataFrame, similarity: float) -> list[str]:
                   .select("term").distinct().collect())
 
 
+def within_reach(found: Column, idf: dict[str, float], unknown: float, similarity: float) -> Column:
+    """False for lines whose words that no notice has keep them below ``similarity`` to every notice.
+
+    Even a notice made of all the other words would be no more similar than their share of the length.
+    """
+    vocabulary = F.array(*map(F.lit, idf))
+    rarity = F.map_from_arrays(vocabulary, F.array(*map(F.lit, idf.values())))
+
+    def reaches(line: Column) -> Column:
+        shared = F.aggregate(F.array_intersect(line, vocabulary), F.lit(0.0), lambda total, t: total + F.pow(
+            F.size(F.filter(line, lambda word: word == t)) * rarity[t], F.lit(2.0)))
+        apart = F.size(F.array_except(line, vocabulary)) * unknown ** 2
+        # The slack keeps rounding from turning away a line right at the limit.
+        return shared * (1 - similarity ** 2 + 1e-6) >= apart * (similarity ** 2 - 1e-6)
+    # As the one item of an array the words are extracted once, not at every mention.
+    return F.exists(F.array(found), reaches)
+
+
 def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None, similarity: float = 0.8,
                  path: str = "path", text: str = "text") -> DataFrame:
     """``path``, ``licence`` and ``score`` of the files with a notice: their most similar line.
@@ -84,13 +103,15 @@ def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None,
              .select(F.col(path).alias("path"), F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line", "content"))
              .withColumn("content", F.lower("content")).filter(F.col("content").rlike(pattern)))
     # A word that no notice has is as rare as can be.
-    unknown = F.log(F.lit(len(notices or NOTICES) + 1.0)) + 0.1
-    idf = weighted.select("term", (F.col("weight") / F.col("times")).alias("idf")).distinct()
+    unknown = math.log(len(notices or NOTICES) + 1.0) + 0.1
+    idf = weighted.groupBy("term").agg(F.max(F.col("weight") / F.col("times")).alias("idf"))
+    found = terms(F.col("content"))
+    lines = lines.filter(within_reach(found, dict(idf.collect()), unknown, similarity))
     # Written once: the few lines left are read for their lengths and for their products.
-    counted = settled(lines.select("path", "line", F.explode(terms(F.col("content"))).alias("term"))
+    counted = settled(lines.select("path", "line", F.explode(found).alias("term"))
                       .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n")))
     valued = counted.join(F.broadcast(idf), "term", "left").withColumn(
-        "value", F.col("n") * F.coalesce("idf", unknown))
+        "value", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     norms = valued.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
     products = (valued.join(F.broadcast(weighted.select("licence", "notice", "term", "weight", "norm")), "term")
                 .groupBy("path", "line", "licence", "notice")
