@@ -59,19 +59,24 @@ def daily_summary(table: DataFrame, zone: str = "UTC") -> DataFrame:
             .orderBy("location_name", "forecast_day"))
 
 
-def windiest_hours(table: DataFrame, k: int = 5) -> DataFrame:
-    """The k windiest hours over all locations; missing wind sorts first."""
+def _known(rows: DataFrame, column: str, skip_nulls: bool) -> DataFrame:
+    return rows.filter(F.col(column).isNotNull()) if skip_nulls else rows
+
+
+def windiest_hours(table: DataFrame, k: int = 5, skip_nulls: bool = False) -> DataFrame:
+    """The k windiest hours over all locations; missing wind sorts first, or is left out."""
     wind = nan_to_null("wind_speed_10m")
-    return (table.select("location_name", "time", wind.alias("wind_speed_kmh"),
-                         nan_to_null("wind_direction_10m").alias("wind_direction_10m"),
-                         nan_to_null("temperature_2m").alias("temperature_2m"))
+    rows = table.select("location_name", "time", wind.alias("wind_speed_kmh"),
+                        nan_to_null("wind_direction_10m").alias("wind_direction_10m"),
+                        nan_to_null("temperature_2m").alias("temperature_2m"))
+    return (_known(rows, "wind_speed_kmh", skip_nulls)
             .orderBy(F.col("wind_speed_kmh").desc_nulls_first(), "location_name", "time")
             .limit(k))
 
 
-def daily_temperature_rank(table: DataFrame) -> DataFrame:
-    """Rank locations within each UTC day by exact mean temperature, warmest first."""
-    daily = table.groupBy(_day().alias("forecast_day"), "location_name").agg(
+def daily_temperature_rank(table: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Rank locations within each calendar day of ``zone`` by exact mean temperature, warmest first."""
+    daily = table.groupBy(_day(zone).alias("forecast_day"), "location_name").agg(
         exact_avg("temperature_2m").alias("_mean"))
     return (rank_within(daily, "forecast_day", F.col("_mean").desc_nulls_first(), "temp_rank")
             .select("forecast_day", "location_name",
@@ -90,26 +95,38 @@ def weather_conditions(table: DataFrame, k: int = 20) -> DataFrame:
             .limit(k))
 
 
-def hourly_temperature_change(table: DataFrame, k: int = 10) -> DataFrame:
-    """Largest changes from each location's previous stored hour (whatever the gap)."""
+def hourly_temperature_change(table: DataFrame, k: int = 10, skip_nulls: bool = False) -> DataFrame:
+    """Largest changes from each location's previous stored hour (whatever the gap).
+
+    A missing temperature after a known one is a missing change, which sorts first or is left out.
+    """
     rows = table.select("id", "location_name", "time",
                         nan_to_null("temperature_2m").alias("temperature_2m"))
     paired = with_previous(rows, "location_name", ["time", "id"], ["temperature_2m"])
-    return (paired.withColumnRenamed("prev_temperature_2m", "prev_temp")
-            .filter(F.col("_has_prev") & F.col("prev_temp").isNotNull())
-            .withColumn("_diff", exact("temperature_2m") - exact("prev_temp"))
+    changes = (paired.withColumnRenamed("prev_temperature_2m", "prev_temp")
+               .filter(F.col("_has_prev") & F.col("prev_temp").isNotNull())
+               .withColumn("_diff", exact("temperature_2m") - exact("prev_temp")))
+    return (_known(changes, "_diff", skip_nulls)
             .orderBy(F.abs("_diff").desc_nulls_first(), "location_name", "time")
             .limit(k)
             .select("location_name", "time", "temperature_2m", "prev_temp",
                     round_exact("_diff", 1).alias("temp_change_1h")))
 
 
-def monthly_precipitation(table: DataFrame, start="2026-06-01", end="2026-07-01") -> DataFrame:
-    """Total, mean hourly rain and wet hours per location and UTC month in [start, end)."""
-    lo, hi = _instant(start), _instant(end)
+def monthly_precipitation(table: DataFrame, start="2026-06-01", end="2026-07-01",
+                          zone: str = "UTC") -> DataFrame:
+    """Total, mean hourly rain and wet hours per location and month in [start, end).
+
+    Months, and both bounds, are those of ``zone``; a month is given as the instant it begins.
+    """
+    lo, hi = (F.lit(_instant(bound)) for bound in (start, end))
+    month = F.date_trunc("month", "time")
+    if zone != "UTC":
+        lo, hi = F.to_utc_timestamp(lo, zone), F.to_utc_timestamp(hi, zone)
+        month = F.to_utc_timestamp(F.date_trunc("month", F.from_utc_timestamp("time", zone)), zone)
     p = nan_to_null("precipitation")
-    return (table.filter((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
-            .groupBy("location_name", F.date_trunc("month", "time").alias("month"))
+    return (table.filter((F.col("time") >= lo) & (F.col("time") < hi))
+            .groupBy("location_name", month.alias("month"))
             .agg(round_exact(exact_sum("precipitation"), 1).alias("total_precip_mm"),
                  round_exact(exact_avg("precipitation"), 2).alias("avg_hourly_precip_mm"),
                  F.count_if(p > 0).cast("bigint").alias("wet_hours"))
@@ -117,16 +134,19 @@ def monthly_precipitation(table: DataFrame, start="2026-06-01", end="2026-07-01"
 
 
 def compare_locations(table: DataFrame, a: str = "Harrowmere Quay", b: str | None = None,
-                      k: int = 10) -> DataFrame:
-    """Temperature of ``a`` minus ``b`` at hours both have; the k largest differences."""
+                      k: int = 10, skip_nulls: bool = False) -> DataFrame:
+    """Temperature of ``a`` minus ``b`` at hours both have; the k largest differences.
+
+    A difference with a missing temperature sorts first, or is left out.
+    """
     if b is None:
         raise ValueError("compare_locations needs a second location name b")
     left = table.filter(F.col("location_name") == a).select(
         "time", nan_to_null("temperature_2m").alias("a_temp"))
     right = table.filter(F.col("location_name") == b).select(
         "time", nan_to_null("temperature_2m").alias("b_temp"))
-    return (left.join(right, "time", "inner")
-            .withColumn("_diff", exact("a_temp") - exact("b_temp"))
+    paired = left.join(right, "time", "inner").withColumn("_diff", exact("a_temp") - exact("b_temp"))
+    return (_known(paired, "_diff", skip_nulls)
             .orderBy(F.abs("_diff").desc_nulls_first(), "time", "a_temp", "b_temp")
             .limit(k)
             .select("time", "a_temp", "b_temp", round_exact("_diff", 1).alias("temp_diff_c")))

@@ -202,28 +202,38 @@ def clean_responses(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
 
 
 # ---------------------------------------------------------------- fetch health
-def fetch_health(raw: DataFrame) -> DataFrame:
-    """Per location: attempts, failures, rate, last attempt and success, current failure streak."""
+def health_parts(raw: DataFrame) -> DataFrame:
+    """Per location: attempts, failures, last attempt and success, and the last good fetch."""
     ok = ~failed()
-    order = F.struct("requested_at", "response_id")
-    per = raw.groupBy("location_name").agg(
+    return raw.groupBy("location_name").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(~ok).alias("failures"),
+        F.count_if(~ok).cast("bigint").alias("failures"),
         F.max("requested_at").alias("last_attempt_at"),
         F.max(F.when(ok, F.col("received_at"))).alias("last_success_at"),
-        F.max(F.when(ok, order)).alias("_last_ok"))
-    # Failures after the last success: one pass over the fetches, joined to one row per location.
-    streak = (raw.select("location_name", order.alias("_o"), failed().alias("_failed"))
-              .join(per.select("location_name", "_last_ok"), "location_name")
-              .groupBy("location_name")
-              .agg(F.count_if(F.col("_failed") & (F.col("_last_ok").isNull()
-                                                  | (F.col("_o") > F.col("_last_ok"))))
-                   .alias("consecutive_failures")))
-    return (per.join(streak, "location_name")
-            .select("location_name", "attempts", F.col("failures").cast("bigint").alias("failures"),
+        F.max(F.when(ok, F.struct("requested_at", "response_id"))).alias("last_ok"))
+
+
+def open_failures(failures: DataFrame, parts: DataFrame) -> DataFrame:
+    """The failed fetches that come after their location's last good one in ``parts``."""
+    after = F.col("last_ok").isNull() | (F.struct("requested_at", "response_id") > F.col("last_ok"))
+    return (failures.select("location_name", "requested_at", "response_id")
+            .join(parts.select("location_name", "last_ok"), "location_name").filter(after).drop("last_ok"))
+
+
+def health_figures(parts: DataFrame, streak: DataFrame) -> DataFrame:
+    """Health of every named location from its ``parts`` and the failures of its current streak."""
+    counted = streak.groupBy("location_name").agg(F.count(F.lit(1)).alias("_streak"))
+    return (parts.filter(F.col("location_name").isNotNull()).join(counted, "location_name", "left")
+            .select("location_name", "attempts", "failures",
                     (F.col("failures") / F.col("attempts")).alias("failure_rate"),
                     "last_attempt_at", "last_success_at",
-                    F.col("consecutive_failures").cast("bigint").alias("consecutive_failures")))
+                    F.coalesce("_streak", F.lit(0)).cast("bigint").alias("consecutive_failures")))
+
+
+def fetch_health(raw: DataFrame) -> DataFrame:
+    """Per location: attempts, failures, rate, last attempt and success, current failure streak."""
+    parts = health_parts(raw)
+    return health_figures(parts, open_failures(raw.filter(failed()), parts))
 
 
 def fetch_latency(raw: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ the same final result with nothing lost or counted twice:
   counts, so a replayed micro-batch adds nothing;
 * the merged forecast table lives in a ``ForecastStore`` whose commit log records the last
   applied batch, so a replayed batch is never applied twice;
-* fetch health keeps per-location running state in Spark's state store
-  (``applyInPandasWithState``) and emits the updated figures each micro-batch.
+* running figures (fetch health, counts, audits) are kept as partial results per micro-batch,
+  which readers combine.
 
 Run a job with ``trigger="available"`` to consume what is there and stop, or with a processing
 time such as ``"1 minute"`` to keep it running.
@@ -17,15 +17,11 @@ time such as ``"1 minute"`` to keep it running.
 
 from __future__ import annotations
 
-import sys
 import uuid
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from hourcast.functions import nan_to_null
@@ -35,12 +31,9 @@ from hourcast.operators.validation import batch_violations
 from hourcast.plans.store import ForecastStore
 from hourcast.plans.upsert import batch_rows
 from hourcast.schema import BATCH_SCHEMA, KEY, RAW_RESPONSE_SCHEMA
-from hourcast.sources.responses import failed, flatten_responses, quarantined_bodies
-
-# Functions of this module run inside Python workers; ship them by value so executors
-# need only PySpark and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from hourcast.sources.responses import (
+    failed, flatten_responses, health_figures, health_parts, open_failures, quarantined_bodies,
+)
 
 # ---------------------------------------------------------------- sources and sinks
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
@@ -79,10 +72,11 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
 EPOCH_COMMIT_SCHEMA = "epoch BIGINT, attempt STRING"
 
 
-def _committed_epochs(spark: SparkSession, folder: str) -> DataFrame:
-    """(epoch, attempt) of every micro-batch whose rows were written completely."""
+def _committed_epochs(spark: SparkSession, folder: str, epoch: int | None = None) -> DataFrame:
+    """(epoch, attempt) of every micro-batch, or of one, whose rows were written completely."""
     try:
-        return spark.read.schema(EPOCH_COMMIT_SCHEMA).json(f"{folder}/_commits/*")
+        return spark.read.schema(EPOCH_COMMIT_SCHEMA).json(
+            f"{folder}/_commits/{'' if epoch is None else f'{epoch}-'}*")
     except AnalysisException:
         return spark.createDataFrame([], EPOCH_COMMIT_SCHEMA)
 
@@ -95,7 +89,7 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int, partition: str | None =
     rows with records, so an attempt interrupted at any point is never read.
     """
     spark = df.sparkSession
-    if _committed_epochs(spark, folder).filter(F.col("epoch") == epoch).limit(1).count():
+    if not _committed_epochs(spark, folder, epoch).isEmpty():
         return
     attempt = uuid.uuid4().hex
     path = f"{folder}/epoch={epoch}/attempt={attempt}"
@@ -231,88 +225,30 @@ def _breaking_rows(rows: DataFrame, thresholds: dict) -> DataFrame:
 
 
 # ---------------------------------------------------------------- fetch health
-HEALTH_SCHEMA = ("location_name STRING, attempts BIGINT, failures BIGINT, failure_rate DOUBLE, "
-                 "last_attempt_at TIMESTAMP, last_success_at TIMESTAMP, "
-                 "consecutive_failures BIGINT")
-HEALTH_STATE = ("attempts LONG, failures LONG, last_attempt_us LONG, last_success_us LONG, "
-                "last_ok_req_us LONG, last_ok_id LONG, streak_req_us ARRAY<LONG>, "
-                "streak_ids ARRAY<LONG>")
-
-
-def _health_update(key, batches, state):
-    """Fold one micro-batch of a location's fetches into its running health figures.
-
-    The state keeps counts, the latest attempt and success, the (requested_at, response_id)
-    order of the latest success and the orders of failures after it (the current streak), so
-    fetches may arrive in any order. Each micro-batch is folded with vectorised pandas.
-    """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        (attempts, failures, last_attempt, last_success, ok_req, ok_id,
-         streak_req, streak_ids) = state.get
-    else:
-        attempts = failures = 0
-        last_attempt = last_success = ok_req = ok_id = None
-        streak_req, streak_ids = [], []
-    failed_rows = pdf[pdf["failed"]]
-    ok_rows = pdf[~pdf["failed"]]
-    attempts += len(pdf)
-    failures += len(failed_rows)
-    if len(pdf):
-        batch_last = int(pdf["req_us"].max())
-        last_attempt = batch_last if last_attempt is None else max(last_attempt, batch_last)
-    received = ok_rows["rec_us"].dropna()
-    if len(received):
-        batch_success = int(received.max())
-        last_success = batch_success if last_success is None else max(last_success, batch_success)
-    ok_order = None if ok_req is None else (ok_req, ok_id)
-    if len(ok_rows):
-        best = ok_rows.sort_values(["req_us", "response_id"]).iloc[-1]
-        candidate = (int(best["req_us"]), int(best["response_id"]))
-        ok_order = candidate if ok_order is None else max(ok_order, candidate)
-    streak = list(zip(streak_req or [], streak_ids or []))
-    streak += list(zip(failed_rows["req_us"].astype("int64").tolist(),
-                       failed_rows["response_id"].astype("int64").tolist()))
-    if ok_order is not None:
-        streak = [o for o in streak if o > ok_order]
-    state.update((attempts, failures, last_attempt, last_success,
-                  None if ok_order is None else ok_order[0],
-                  None if ok_order is None else ok_order[1],
-                  [o[0] for o in streak], [o[1] for o in streak]))
-    yield pd.DataFrame([{
-        "location_name": key[0], "attempts": attempts, "failures": failures,
-        "last_attempt_us": last_attempt, "last_success_us": last_success,
-        "consecutive_failures": len(streak)}])
+HEALTH_PARTS = ("location_name STRING, attempts BIGINT, failures BIGINT, last_attempt_at TIMESTAMP, "
+                "last_success_at TIMESTAMP, last_ok STRUCT<requested_at: TIMESTAMP, response_id: BIGINT>")
+OPEN_FAILURES = "location_name STRING, requested_at TIMESTAMP, response_id BIGINT"
 
 
 def stream_fetch_health(spark: SparkSession, raw: DataFrame, root: str,
                         trigger: str = "available") -> DataFrame:
-    """Per-location fetch health kept up to date as landed responses stream in."""
-    health_dir = root + "/health"
-    prepared = raw.select(
-        "location_name", "response_id", F.unix_micros("requested_at").alias("req_us"),
-        F.unix_micros("received_at").alias("rec_us"), failed().alias("failed"))
-    updates = prepared.groupBy("location_name").applyInPandasWithState(
-        _health_update,
-        "location_name STRING, attempts LONG, failures LONG, last_attempt_us LONG, "
-        "last_success_us LONG, consecutive_failures LONG",
-        HEALTH_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Per-location fetch health over all landed responses streamed so far.
+
+    Each micro-batch adds one row of partial figures per location, and the failures that no later
+    success in it ends. The final figures combine them, so fetches may arrive in any order.
+    """
+    parts_dir, failures_dir = root + "/parts", root + "/failures"
 
     def each(mb: DataFrame, epoch: int) -> None:
-        _write_epoch(mb, health_dir, epoch)
-
-    _run(updates, each, root + "/checkpoint", trigger, output_mode="update")
-    parts = _read_epochs(
-        spark, health_dir,
-        "location_name STRING, attempts BIGINT, failures BIGINT, last_attempt_us BIGINT, "
-        "last_success_us BIGINT, consecutive_failures BIGINT")
-    latest = Window.partitionBy("location_name").orderBy(F.col("epoch").desc())
-    return (parts.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
-            .select("location_name", "attempts", "failures",
-                    (F.col("failures") / F.col("attempts")).alias("failure_rate"),
-                    F.timestamp_micros("last_attempt_us").alias("last_attempt_at"),
-                    F.timestamp_micros("last_success_us").alias("last_success_at"),
-                    "consecutive_failures"))
+        parts = health_parts(mb)
+        _write_epoch(parts, parts_dir, epoch)
+        _write_epoch(open_failures(mb.filter(failed()), parts), failures_dir, epoch)
+
+    _run(raw, each, root + "/checkpoint", trigger)
+    per = _read_epochs(spark, parts_dir, HEALTH_PARTS).groupBy("location_name").agg(
+        F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"),
+        *[F.max(c).alias(c) for c in ("last_attempt_at", "last_success_at", "last_ok")])
+    return health_figures(per, open_failures(_read_epochs(spark, failures_dir, OPEN_FAILURES), per))
 
 
 # ---------------------------------------------------------------- counts and audits
