@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
@@ -14,7 +15,7 @@ from hourcast.llm.components import components
 from hourcast.llm.decontamination import contaminated_documents, drop_contaminated
 from hourcast.llm.jaccard import drop_similar, linked_sets, similar_documents
 from hourcast.llm.language import fit_language, identify_language
-from hourcast.llm.licences import scan_licences
+from hourcast.llm.licences import NOTICES, file_notices, scan_licences
 from hourcast.llm.mixing import apply_mix, cycled_weights, mix_sources
 from hourcast.llm.passages import compact_windows, repeated_passages
 from hourcast.llm.sharding import lookup_table, shard_documents
@@ -217,6 +218,33 @@ def test_licences_of_files_and_directories(spark):
                      None: (None, None)}
 
 
+def test_notices_equal_the_cosine_of_every_line(spark):
+    """Lines are notices with words left out, repeated and added, many of them near the limit."""
+    def counted(text):
+        return collections.Counter(re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower()))
+    known = {name: counted(text) for name, text in NOTICES}
+    idf = {t: math.log((len(known) + 1) / sum(t in n for n in known.values())) + 0.1 for n in known.values() for t in n}
+
+    def vector(terms):
+        return {t: k * idf.get(t, math.log(len(known) + 1) + 0.1) for t, k in terms.items()}
+
+    def cosine(a, b):
+        length = math.hypot(*a.values()) * math.hypot(*b.values())
+        return sum(v * b.get(t, 0) for t, v in a.items()) / length if length else 0.0
+    rng = random.Random(12)
+    rows, expected = [], {}
+    for i in range(300):
+        words = rng.choice(NOTICES)[1].split()
+        line = " ".join([w for w in words if rng.random() > 0.15] + rng.choices(words, k=rng.randrange(3)) + prose(rng, rng.randrange(4)))
+        rows.append((str(i), line))
+        best = max(cosine(vector(counted(line)), vector(n)) for n in known.values())
+        if best >= 0.8:
+            expected[str(i)] = round(best, 6)
+    found = file_notices(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert 30 < len(expected) < 290
+    assert {r["path"]: round(r["score"], 6) for r in found} == expected
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert similar_documents(none).count() == repeated_passages(none).count() == 0
