@@ -5,7 +5,8 @@ one window of the document. Min-hashes of items and windows say which to compare
 they agree is their Jaccard similarity, which would vanish between a short item and a long
 document. Items are therefore partitioned by size, and each size class searches windows about
 twice as long as its items, so that the similarity of a contained item stays high whatever the length of the document.
-Agreeing pairs are verified by exact containment of the shingles.
+Agreeing pairs are verified by exact containment of the shingles. Items of a few words would be small
+beside any window; each of their shingles is looked up instead, so none of them is missed.
 
 With ``HASHES`` min-hashes an item contained whole is missed with a chance below one in a million,
 one at the threshold of 75% with a chance of about one in ten thousand.
@@ -27,6 +28,8 @@ HASHES = 32
 BLOCK = 4
 #: Windows of class c have ``BLOCK * 2**c`` shingles; class 3 (32 shingles) is the smallest.
 SMALLEST_CLASS = 3
+#: Class of the items with fewer than ``FEW`` distinct shingles, which are looked up one by one.
+DIRECT, FEW = 0, 12
 #: Bits of the filter that keeps windows without any item's min-hash from being sent at all.
 FILTER_BITS = 26
 _FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -64,8 +67,19 @@ def signature_keys(minima: np.ndarray, c: int) -> np.ndarray:
     return mixed(minima + mixed(np.arange(HASHES, dtype=np.uint64) + np.uint64(1000 * c))[:, None])
 
 
+def direct_keys(found: np.ndarray) -> np.ndarray:
+    """64-bit keys of single shingles."""
+    return mixed(found + np.uint64(1))
+
+
 def windows(found: np.ndarray, classes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(class, blocks between windows, keys by hash function and window) for each class."""
+    """(shingles in a window, shingles from one to the next, keys by hash function and window) for each class."""
+    if DIRECT in classes:
+        # A window starts at every shingle, so one starts at the first that an item has there.
+        yield BLOCK * 2 ** SMALLEST_CLASS, 1, direct_keys(found)[None, :]
+    classes = [c for c in classes if c != DIRECT]
+    if not classes:
+        return
     level, c = block_minima(found), 0
     for wanted in sorted(classes):
         while c < wanted:
@@ -73,7 +87,7 @@ def windows(found: np.ndarray, classes: list[int]) -> Iterator[tuple[int, int, n
             if level.shape[1] > half:
                 level = np.concatenate([np.minimum(level[:, :-half], level[:, half:]), level[:, -half:]], axis=1)
             c += 1
-        yield c, stride(c), signature_keys(level[:, ::stride(c)], c)
+        yield BLOCK * 2 ** c, BLOCK * stride(c), signature_keys(level[:, ::stride(c)], c)
 
 
 def item_signatures(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -85,11 +99,15 @@ def item_signatures(items: DataFrame, key: str, text: str, size: int) -> DataFra
                 if len(found):
                     c = size_class(len(found))
                     distinct = np.unique(found)
-                    minima = (distinct[None, :] * _FACTORS[:, None]).min(axis=1)
+                    if c == SMALLEST_CLASS and len(distinct) < FEW:
+                        c, keys = DIRECT, direct_keys(distinct)
+                    else:
+                        minima = (distinct[None, :] * _FACTORS[:, None]).min(axis=1)
+                        keys = signature_keys(minima[:, None], c)[:, 0]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("item").slice(i, 1), pa.array([c], pa.int32()),
                          pa.array([distinct.view(np.int64)], pa.list_(pa.int64())),
-                         pa.array([signature_keys(minima[:, None], c)[:, 0].view(np.int64)], pa.list_(pa.int64()))],
+                         pa.array([keys.view(np.int64)], pa.list_(pa.int64()))],
                         names=["item", "class", "shingles", "keys"])
 
     kind = dict(items.dtypes)[key]
@@ -130,14 +148,14 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key:
                 found = shingles(value.as_py(), size)
                 if not len(found):
                     continue
-                for c, step, keys in windows(found, classes):
+                for length, step, keys in windows(found, classes):
                     place = keys >> np.uint64(64 - FILTER_BITS)
                     hit = (present[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
                     for w in np.flatnonzero(hit.any(axis=0)):
-                        start = w * step * BLOCK
+                        start = w * step
                         yield pa.RecordBatch.from_pydict({
                             "text_key": [key],
-                            "window": pa.array([np.unique(found[start:start + BLOCK * 2 ** c]).view(np.int64)],
+                            "window": pa.array([np.unique(found[start:start + length]).view(np.int64)],
                                                pa.list_(pa.int64())),
                             "keys": pa.array([keys[hit[:, w], w].view(np.int64)], pa.list_(pa.int64()))})
 

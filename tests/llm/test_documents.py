@@ -120,6 +120,16 @@ def test_benchmark_items_in_long_and_short_documents(spark):
     assert drop_contaminated(frame, bench.limit(0)).count() == len(rows)
 
 
+def test_short_benchmark_items_in_long_documents(spark):
+    rng = random.Random(13)
+    items = [prose(rng, 5 + i % 10) for i in range(200)]
+    rows = [prose(rng, 150 + i % 7) + t + prose(rng, 150) for i, t in enumerate(items)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    asked = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated_documents(frame, asked).collect()}
+    assert found == {(i, i) for i in range(200)}
+
+
 def test_compact_windows_are_the_widest_with_their_minimum():
     values = np.random.default_rng(1).integers(0, 2**63, 400).astype(np.uint64)
     expected = set()
