@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +40,24 @@ DEALT_SHARE = 0.5
 BLOCK_SHINGLES = 1_000_000
 
 
+def dealt_size(n, percent: int, share: float):
+    """Shingles dealt out of a set with ``n`` (a number or an array)."""
+    return np.minimum(n, np.maximum(n + (-percent * n // 100) + 1, np.ceil(share * n).astype(np.int64)))
+
+
+@lru_cache(maxsize=100_000)
 def prefix_sizes(n: int, percent: int, share: float) -> tuple[int, int]:
     """(dealt, kept) of a set with ``n`` shingles: linked sets share one of the ``kept`` rarest
     among the ``dealt`` shingles with the smallest hashes.
 
-    A partner holds at least ``ceil(percent * n / 100)`` of the n shingles, so at most
-    ``n - that`` of any selection are missing there.
+    Of the shingles that a set and a partner have in common, both deal at least ``both``. The rarest of
+    those is kept if there is room for all that the set deals beside them, whatever the partner's size.
     """
-    kept = n + (-percent * n // 100) + 1
-    return min(n, max(kept, int(np.ceil(share * n)))), kept
+    partner = np.arange(-(-percent * n // 100), 100 * n // percent + 1)
+    common = -(-percent * (n + partner) // (100 + percent))
+    dealt = int(dealt_size(np.int64(n), percent, share))
+    both = np.minimum(dealt - (n - common), dealt_size(partner, percent, share) - (partner - common))
+    return dealt, max(n + (-percent * n // 100) + 1, dealt - int(both.min()) + 1)
 
 
 class Forest:

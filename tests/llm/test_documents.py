@@ -76,6 +76,15 @@ def test_similar_documents_equal_all_pairs(docs, texts):
     assert found == {i: (len(sets[i]), roots[i]) for i in range(len(texts))}
 
 
+def test_few_words_and_the_same_with_one_more_are_similar(spark):
+    rng, rows = random.Random(12), []
+    for i in range(200):
+        base = [f"v{rng.randrange(10 ** 9)}" for _ in range(7 + i // 2 % 3)]
+        rows += [base, base + ["more"] if i % 2 else ["more"] + base]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(frame).collect()} == {i: i // 2 * 2 for i in range(400)}
+
+
 def test_drop_similar_keeps_one_of_each_group_and_all_wordless(docs, texts):
     sets, roots = expected_components(texts)
     kept = drop_similar(docs)
