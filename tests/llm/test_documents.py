@@ -165,6 +165,16 @@ def test_repeated_passages(spark):
     assert found == {(0, 200, 259), (1, 10, 69), (4, 0, 99), (5, 0, 99)}
 
 
+def test_repeated_passages_with_an_added_word(spark):
+    rng, rows = random.Random(8), []
+    for _ in range(40):
+        passage = prose(rng, 55)
+        rows += [prose(rng, 30) + passage + prose(rng, 30), prose(rng, 20) + passage[:27] + ["added"] + passage[27:]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    found = {tuple(r) for r in repeated_passages(frame).collect()}
+    assert found == {(i, 20, 75) if i % 2 else (i, 30, 84) for i in range(80)}
+
+
 def test_mix_meets_targets_and_repeats_documents(docs):
     mix = mix_sources(docs, cycled_weights(docs), share=1.5)
     rows = mix.collect()
