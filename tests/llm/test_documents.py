@@ -175,6 +175,17 @@ def test_repeated_passages_with_an_added_word(spark):
     assert found == {(i, 20, 75) if i % 2 else (i, 30, 84) for i in range(80)}
 
 
+def test_repeated_passages_beside_a_text_with_only_a_part(spark):
+    rng, rows = random.Random(9), []
+    for _ in range(40):
+        passage = prose(rng, 55)
+        # Whichever key is the smallest, two of the texts share all and one shares 45 words.
+        rows += [prose(rng, 30) + passage + prose(rng, 30), prose(rng, 20) + passage, prose(rng, 9) + passage[5:50] + prose(rng, 9)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    found = {tuple(r) for r in repeated_passages(frame).collect()}
+    assert found == {(i, 20, 74) if i % 3 else (i, 30, 84) for i in range(120) if i % 3 < 2}
+
+
 def test_mix_meets_targets_and_repeats_documents(docs):
     mix = mix_sources(docs, cycled_weights(docs), share=1.5)
     rows = mix.collect()
