@@ -186,6 +186,20 @@ def test_repeated_passages_beside_a_text_with_only_a_part(spark):
     assert found == {(i, 20, 74) if i % 3 else (i, 30, 84) for i in range(120) if i % 3 < 2}
 
 
+def test_every_occurrence_of_a_repeated_passage(spark):
+    rng = random.Random(10)
+    passage = prose(rng, 60)
+    many = [w for _ in range(5) for w in prose(rng, 20) + passage]
+    edited = passage[:30] + ["added"] + passage[30:]
+    for single in (passage, edited):
+        # Both orders of the keys of the two texts.
+        for tail in range(2):
+            frame = spark.createDataFrame([(0, " ".join(many + prose(rng, tail))), (1, " ".join(single))],
+                                          "doc_id bigint, text string")
+            found = {tuple(r) for r in repeated_passages(frame).collect()}
+            assert found == {(0, 80 * i + 20, 80 * i + 79) for i in range(5)} | {(1, 0, len(single) - 1)}
+
+
 def test_mix_meets_targets_and_repeats_documents(docs):
     mix = mix_sources(docs, cycled_weights(docs), share=1.5)
     rows = mix.collect()
