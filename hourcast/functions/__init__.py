@@ -2,11 +2,12 @@
 
 from hourcast.functions.labels import weather_condition
 from hourcast.functions.numeric import (
-    EXACT, exact, exact_avg, exact_sum, nan_to_null, round_exact,
+    difference, exact_groups, exact_over, less, mean_of, mean_order, nan_to_null, rounded, sum_of, sum_order,
 )
 from hourcast.functions.text import name_too_long, normalise_name
 
 __all__ = [
-    "EXACT", "exact", "exact_avg", "exact_sum", "nan_to_null", "round_exact",
+    "difference", "exact_groups", "exact_over", "less", "mean_of", "mean_order", "nan_to_null", "rounded",
+    "sum_of", "sum_order",
     "weather_condition", "name_too_long", "normalise_name",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions import exact, nan_to_null, round_exact
+from hourcast.functions import difference, nan_to_null
 from hourcast.functions.sqltext import dec as dec_sql
 from hourcast.functions.sqltext import nn as nn_sql
 from hourcast.functions.sqltext import rnd as rnd_sql
@@ -136,7 +136,7 @@ def forecast_revisions(batches: DataFrame) -> DataFrame:
                  F.max("fetched_at").alias("last_fetched_at"),
                  F.min("temperature_2m").alias("min_temp"),
                  F.max("temperature_2m").alias("max_temp"))
-            .withColumn("temp_spread", round_exact(exact("max_temp") - exact("min_temp"), 1)))
+            .withColumn("temp_spread", difference("max_temp", "min_temp", 1)))
 
 
 def approx_distinct_locations_per_day(batches: DataFrame, rsd: float = 0.01) -> DataFrame:

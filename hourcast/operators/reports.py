@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import (
-    exact, exact_avg, exact_sum, nan_to_null, round_exact, weather_condition,
+    difference, exact_groups, exact_over, mean_of, mean_order, nan_to_null, rounded, sqltext, sum_of,
+    sum_order, weather_condition,
 )
-from hourcast.functions.sqltext import dec, mean, mean_of, nn, rnd, utc, zoned
+from hourcast.functions.sqltext import dec, mean, nn, rnd, utc, zoned
 from hourcast.operators.ranking import rank_within
 from hourcast.operators.series import (
     BUCKET, HOUR_US, OWN, with_previous, with_row_halo, with_time_halo,
@@ -37,26 +38,26 @@ def _day(zone: str = "UTC"):
 def location_summary(table: DataFrame) -> DataFrame:
     """Per location: hours stored, mean/min/max temperature, mean humidity, total rain."""
     t = nan_to_null("temperature_2m")
-    return (table.groupBy("location_name")
-            .agg(F.count(F.lit(1)).alias("total_hours"),
-                 round_exact(exact_avg("temperature_2m"), 1).alias("avg_temp_c"),
-                 round_exact(F.min(t), 1).alias("min_temp_c"),
-                 round_exact(F.max(t), 1).alias("max_temp_c"),
-                 round_exact(exact_avg("relative_humidity_2m"), 1).alias("avg_humidity_pct"),
-                 round_exact(exact_sum("precipitation"), 2).alias("total_precip_mm"))
-            .orderBy("location_name"))
+    groups = exact_groups(table, ["location_name"], {
+        "_temp": "temperature_2m", "_humidity": "relative_humidity_2m", "_rain": "precipitation"},
+        total_hours=(F.count, F.lit(1)), _low=(F.min, t), _high=(F.max, t))
+    return groups.select(
+        "location_name", "total_hours", mean_of("_temp", 1).alias("avg_temp_c"),
+        rounded("_low", 1).alias("min_temp_c"), rounded("_high", 1).alias("max_temp_c"),
+        mean_of("_humidity", 1).alias("avg_humidity_pct"),
+        sum_of("_rain", 2).alias("total_precip_mm")).orderBy("location_name")
 
 
 def daily_summary(table: DataFrame, zone: str = "UTC") -> DataFrame:
     """High, low and mean temperature, mean wind and rain per location and calendar day."""
     t = nan_to_null("temperature_2m")
-    return (table.groupBy("location_name", _day(zone).alias("forecast_day"))
-            .agg(round_exact(exact_avg("temperature_2m"), 1).alias("daily_avg_temp"),
-                 F.min(t).alias("daily_min_temp"),
-                 F.max(t).alias("daily_max_temp"),
-                 round_exact(exact_avg("wind_speed_10m"), 1).alias("daily_avg_wind_kmh"),
-                 exact_sum("precipitation").cast("double").alias("daily_precip_mm"))
-            .orderBy("location_name", "forecast_day"))
+    groups = exact_groups(table, ["location_name", _day(zone).alias("forecast_day")], {
+        "_temp": "temperature_2m", "_wind": "wind_speed_10m", "_rain": "precipitation"},
+        daily_min_temp=(F.min, t), daily_max_temp=(F.max, t))
+    return groups.select(
+        "location_name", "forecast_day", mean_of("_temp", 1).alias("daily_avg_temp"),
+        "daily_min_temp", "daily_max_temp", mean_of("_wind", 1).alias("daily_avg_wind_kmh"),
+        sum_of("_rain").alias("daily_precip_mm")).orderBy("location_name", "forecast_day")
 
 
 def _known(rows: DataFrame, column: str, skip_nulls: bool) -> DataFrame:
@@ -76,11 +77,11 @@ def windiest_hours(table: DataFrame, k: int = 5, skip_nulls: bool = False) -> Da
 
 def daily_temperature_rank(table: DataFrame, zone: str = "UTC") -> DataFrame:
     """Rank locations within each calendar day of ``zone`` by exact mean temperature, warmest first."""
-    daily = table.groupBy(_day(zone).alias("forecast_day"), "location_name").agg(
-        exact_avg("temperature_2m").alias("_mean"))
+    groups = exact_groups(table, [_day(zone).alias("forecast_day"), "location_name"], {"_temp": "temperature_2m"})
+    daily = groups.select("forecast_day", "location_name", mean_order("_temp").alias("_mean"),
+                          mean_of("_temp", 1).alias("avg_temp"))
     return (rank_within(daily, "forecast_day", F.col("_mean").desc_nulls_first(), "temp_rank")
-            .select("forecast_day", "location_name",
-                    round_exact("_mean", 1).alias("avg_temp"), "temp_rank")
+            .select("forecast_day", "location_name", "avg_temp", "temp_rank")
             .orderBy("forecast_day", "temp_rank", "location_name"))
 
 
@@ -105,12 +106,12 @@ def hourly_temperature_change(table: DataFrame, k: int = 10, skip_nulls: bool =
     paired = with_previous(rows, "location_name", ["time", "id"], ["temperature_2m"])
     changes = (paired.withColumnRenamed("prev_temperature_2m", "prev_temp")
                .filter(F.col("_has_prev") & F.col("prev_temp").isNotNull())
-               .withColumn("_diff", exact("temperature_2m") - exact("prev_temp")))
+               .withColumn("_diff", difference("temperature_2m", "prev_temp")))
     return (_known(changes, "_diff", skip_nulls)
             .orderBy(F.abs("_diff").desc_nulls_first(), "location_name", "time")
             .limit(k)
             .select("location_name", "time", "temperature_2m", "prev_temp",
-                    round_exact("_diff", 1).alias("temp_change_1h")))
+                    difference("temperature_2m", "prev_temp", 1).alias("temp_change_1h")))
 
 
 def monthly_precipitation(table: DataFrame, start="2026-06-01", end="2026-07-01",
@@ -125,12 +126,11 @@ def monthly_precipitation(table: DataFrame, start="2026-06-01", end="2026-07-01"
         lo, hi = F.to_utc_timestamp(lo, zone), F.to_utc_timestamp(hi, zone)
         month = F.to_utc_timestamp(F.date_trunc("month", F.from_utc_timestamp("time", zone)), zone)
     p = nan_to_null("precipitation")
-    return (table.filter((F.col("time") >= lo) & (F.col("time") < hi))
-            .groupBy("location_name", month.alias("month"))
-            .agg(round_exact(exact_sum("precipitation"), 1).alias("total_precip_mm"),
-                 round_exact(exact_avg("precipitation"), 2).alias("avg_hourly_precip_mm"),
-                 F.count_if(p > 0).cast("bigint").alias("wet_hours"))
-            .orderBy("location_name", "month"))
+    rows = table.filter((F.col("time") >= lo) & (F.col("time") < hi))
+    groups = exact_groups(rows, ["location_name", month.alias("month")], {"_rain": "precipitation"}, wet_hours=(F.count_if, p > 0))
+    return groups.select("location_name", "month", sum_of("_rain", 1).alias("total_precip_mm"),
+                         mean_of("_rain", 2).alias("avg_hourly_precip_mm"),
+                         F.col("wet_hours").cast("bigint").alias("wet_hours")).orderBy("location_name", "month")
 
 
 def compare_locations(table: DataFrame, a: str = "Harrowmere Quay", b: str | None = None,
@@ -145,11 +145,11 @@ def compare_locations(table: DataFrame, a: str = "Harrowmere Quay", b: str | Non
         "time", nan_to_null("temperature_2m").alias("a_temp"))
     right = table.filter(F.col("location_name") == b).select(
         "time", nan_to_null("temperature_2m").alias("b_temp"))
-    paired = left.join(right, "time", "inner").withColumn("_diff", exact("a_temp") - exact("b_temp"))
+    paired = left.join(right, "time", "inner").withColumn("_diff", difference("a_temp", "b_temp"))
     return (_known(paired, "_diff", skip_nulls)
             .orderBy(F.abs("_diff").desc_nulls_first(), "time", "a_temp", "b_temp")
             .limit(k)
-            .select("time", "a_temp", "b_temp", round_exact("_diff", 1).alias("temp_diff_c")))
+            .select("time", "a_temp", "b_temp", difference("a_temp", "b_temp", 1).alias("temp_diff_c")))
 
 
 def avg_city_temp(table: DataFrame) -> DataFrame:
@@ -216,10 +216,10 @@ def moving_average(table: DataFrame, centred: bool = False) -> DataFrame:
     halo = with_row_halo(rows, "location_name", ["time", "id"], before, after)
     w = (Window.partitionBy("location_name", BUCKET).orderBy("time", "id")
          .rowsBetween(-before, after))
-    return (halo.withColumn("_m", F.avg(exact("temperature_2m")).over(w))
+    return (halo.withColumn("_m", exact_over("temperature_2m", w))
             .filter(F.col(OWN))
             .select("location_name", "time", "temperature_2m",
-                    round_exact("_m", 1).alias("moving_avg_temp")))
+                    mean_of("_m", 1).alias("moving_avg_temp")))
 
 
 def moving_average_time_frame(table: DataFrame, hours: int = 6) -> DataFrame:
@@ -229,11 +229,11 @@ def moving_average_time_frame(table: DataFrame, hours: int = 6) -> DataFrame:
     halo = with_time_halo(rows, "time", hours * HOUR_US)
     w = (Window.partitionBy("location_name", BUCKET).orderBy(F.unix_micros("time"))
          .rangeBetween(-hours * HOUR_US, 0))
-    return (halo.withColumn("_m", F.avg(exact("temperature_2m")).over(w))
+    return (halo.withColumn("_m", exact_over("temperature_2m", w))
             .withColumn("rows_in_window", F.count(F.lit(1)).over(w).cast("bigint"))
             .filter(F.col(OWN))
             .select("location_name", "time", "temperature_2m",
-                    round_exact("_m", 1).alias("moving_avg_temp"), "rows_in_window"))
+                    mean_of("_m", 1).alias("moving_avg_temp"), "rows_in_window"))
 
 
 def rolling_24h_precip(table: DataFrame, hours: int = 24) -> DataFrame:
@@ -244,11 +244,11 @@ def rolling_24h_precip(table: DataFrame, hours: int = 24) -> DataFrame:
     halo = with_time_halo(rows, "time", span)
     w = (Window.partitionBy("location_name", BUCKET).orderBy(F.unix_micros("time"))
          .rangeBetween(-span + 1, 0))
-    return (halo.withColumn("_s", F.sum(exact("precipitation")).over(w))
+    return (halo.withColumn("_s", exact_over("precipitation", w))
             .withColumn("rows_in_window", F.count(F.lit(1)).over(w).cast("bigint"))
             .filter(F.col(OWN))
             .select("location_name", "time", "precipitation",
-                    round_exact("_s", 2).alias("precip_24h"), "rows_in_window"))
+                    sum_of("_s", 2).alias("precip_24h"), "rows_in_window"))
 
 
 def series_gaps(table: DataFrame) -> DataFrame:
@@ -290,9 +290,10 @@ def wet_spells(table: DataFrame) -> DataFrame:
     spells = (wet.withColumn("_in_day", F.max("_start").over(w_in))
               .join(carry, ["location_name", BUCKET], "left")
               .withColumn("spell_start", F.coalesce("_in_day", "_carry")))
-    return (spells.groupBy("location_name", "spell_start")
-            .agg(F.max("time").alias("spell_end"), F.count(F.lit(1)).alias("hours"),
-                 round_exact(exact_sum("precipitation"), 2).alias("total_precip_mm")))
+    groups = exact_groups(spells, ["location_name", "spell_start"], {"_rain": "precipitation"},
+                          spell_end=(F.max, F.col("time")), hours=(F.count, F.lit(1)))
+    return groups.select("location_name", "spell_start", "spell_end", "hours",
+                         sum_of("_rain", 2).alias("total_precip_mm"))
 
 
 def condition_hours(table: DataFrame) -> DataFrame:
@@ -344,11 +345,12 @@ def top_windiest_per_location(table: DataFrame, k: int = 3) -> DataFrame:
 
 def monthly_precipitation_rank(table: DataFrame) -> DataFrame:
     """Rank locations within each UTC month by exact total rain, wettest first, NULLs last."""
-    monthly = table.groupBy(F.date_trunc("month", "time").alias("month"), "location_name").agg(
-        exact_sum("precipitation").alias("_sum"))
+    groups = exact_groups(table, [F.date_trunc("month", "time").alias("month"), "location_name"],
+                          {"_rain": "precipitation"})
+    monthly = groups.select("month", "location_name", sum_order("_rain").alias("_sum"),
+                            sum_of("_rain", 1).alias("total_precip_mm"))
     ranked = rank_within(monthly, "month", F.col("_sum").desc_nulls_last(), "precip_rank")
-    return ranked.select("month", "location_name",
-                         round_exact("_sum", 1).alias("total_precip_mm"), "precip_rank")
+    return ranked.select("month", "location_name", "total_precip_mm", "precip_rank")
 
 
 def approx_temperature_quantiles(table: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -439,7 +441,7 @@ WITH d AS (
   SELECT CAST({utc()} AS DATE) AS forecast_day, location_name,
          sum({dec('temperature_2m')}) AS s, count({dec('temperature_2m')}) AS n
   FROM hourly_forecasts GROUP BY 1, 2)
-SELECT forecast_day, location_name, {mean_of('s', 'n', 1)} AS avg_temp,
+SELECT forecast_day, location_name, {sqltext.mean_of('s', 'n', 1)} AS avg_temp,
        CAST(rank() OVER (PARTITION BY forecast_day
                          ORDER BY CASE WHEN n > 0 THEN s / n END DESC NULLS FIRST) AS BIGINT)
          AS temp_rank

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions import exact, round_exact
+from hourcast.functions import difference, exact_groups, less, mean_of
 from hourcast.operators.batches import dedupe_batches, measures_nan_to_null
 from hourcast.operators.merge import MergeResult, merge_groups
 from hourcast.plans.store import ForecastStore
@@ -53,7 +53,7 @@ def stale_overwrites(table: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _revision_pairs(table: DataFrame, batches: DataFrame) -> DataFrame:
-    """Applied batch rows paired with the final value of their key: (key, lead_day, |diff|)."""
+    """Applied batch temperatures paired with the final one of their key, as ``_high`` and ``_low``."""
     result = upsert_forecasts(table, batches)
     applied = result.summary.filter(F.col("status") == "applied").select("batch_id")
     rows = (batch_rows(batches).join(applied, "batch_id", "left_semi")
@@ -65,7 +65,11 @@ def _revision_pairs(table: DataFrame, batches: DataFrame) -> DataFrame:
             .select(*KEY, "lead_day", F.col("temperature_2m").alias("_t")))
     final = result.table.select(*KEY, F.col("temperature_2m").alias("_f"))
     return (rows.join(final, KEY).filter(F.col("_t").isNotNull() & F.col("_f").isNotNull())
-            .select(*KEY, "lead_day", F.abs(exact("_t") - exact("_f")).alias("_d")))
+            .select(*KEY, "lead_day", F.greatest("_t", "_f").alias("_high"), F.least("_t", "_f").alias("_low")))
+
+
+def _with_mean_difference(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("_d", less("_h", "_l")).withColumn("mean_abs_diff", mean_of("_d", 2))
 
 
 def forecast_skill_by_location(table: DataFrame, batches: DataFrame) -> DataFrame:
@@ -73,19 +77,18 @@ def forecast_skill_by_location(table: DataFrame, batches: DataFrame) -> DataFram
 
     Shows which places, and how many days ahead, forecasts are least stable.
     """
-    return (_revision_pairs(table, batches).groupBy("location_name", "lead_day")
-            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("_d").alias("_m"),
-                 F.max("_d").alias("_x"))
-            .select("location_name", "lead_day", "pairs",
-                    round_exact("_m", 2).alias("mean_abs_diff"),
-                    F.col("_x").cast("double").alias("max_abs_diff")))
+    groups = exact_groups(_revision_pairs(table, batches), ["location_name", "lead_day"],
+                          {"_h": "_high", "_l": "_low"}, pairs=(F.count, F.lit(1)),
+                          max_abs_diff=(F.max, difference("_high", "_low")))
+    return _with_mean_difference(groups).select(
+        "location_name", "lead_day", "pairs", "mean_abs_diff", "max_abs_diff")
 
 
 def revision_by_lead_day(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Mean absolute difference between batch and final temperatures, by days of lead time."""
-    return (_revision_pairs(table, batches).groupBy("lead_day")
-            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("_d").alias("_m"))
-            .select("lead_day", "pairs", round_exact("_m", 2).alias("mean_abs_diff")))
+    groups = exact_groups(_revision_pairs(table, batches), ["lead_day"], {"_h": "_high", "_l": "_low"},
+                          pairs=(F.count, F.lit(1)))
+    return _with_mean_difference(groups).select("lead_day", "pairs", "mean_abs_diff")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourcast.functions.numeric import shortest_scientific
 from hourcast.operators.validation import table_rule_counts
 from hourcast.schema import KEY, TABLE_COLUMNS, TABLE_SCHEMA
 
@@ -35,19 +36,19 @@ def _escape(c: Column) -> Column:
     return c
 
 
-def _double_text(c: Column) -> Column:
+def _double_text(name: str) -> Column:
     """Shortest decimal text; a value written with an exponent has its point moved instead."""
-    text = c.cast("string")
-    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-    sign, power = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 4).try_cast("int")
-    digits = F.concat(F.regexp_extract(text, pattern, 2),
-                      F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    whole = F.rpad(digits, power + 1, F.lit("0"))
-    rest = F.substr(digits, power + 2)
-    large = F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
-    return (F.when(F.isnan(c), F.lit("NaN")).when(power < 0, F.concat(sign, small))
-            .when(power >= 0, F.concat(sign, large)).otherwise(F.regexp_replace(text, r"\.0$", "")))
+    text = F.col(name).cast("string")
+    power = "cast(substring_index(t, 'e', -1) as int)"
+    digits = "rtrim('0', translate(substring_index(t, 'e', 1), '.-', ''))"
+    moved = F.expr(f"""transform(array({shortest_scientific(name)}), t -> transform(array({digits}), d -> concat(
+        if(t like '-%', '-', ''),
+        if({power} < 0, concat('0.', repeat('0', -{power} - 1), d), rpad(d, {power} + 1, '0')),
+        if({power} >= 0 and length(d) > {power} + 1, concat('.', substring(d, {power} + 2)), '')))[0])[0]""")
+    # Only texts with an exponent need the costly way.
+    return (F.when(text.contains("E"), moved)
+            .when(text.endswith(".0"), F.expr(f"substring(cast({name} as string), 1, length(cast({name} as string)) - 2)"))
+            .otherwise(text))
 
 
 def _time_text(c: Column) -> Column:
@@ -62,7 +63,7 @@ def _field(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         text = _escape(c)
     elif isinstance(dtype, T.DoubleType):
-        text = _double_text(c)
+        text = _double_text(name)
     elif isinstance(dtype, T.TimestampType):
         text = _time_text(c)
     else:

@@ -68,3 +68,12 @@ def test_export_then_restore_equals_stored_table(spark, data_dir):
             if t == "double" else F.col(c) for c, t in table.dtypes]
     a, b = table.select(norm), back.select(norm)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_doubles_have_their_shortest_text(spark):
+    values = {2e23: "2" + "0" * 23, 8.41e21: "841" + "0" * 19, -1.5e-7: "-0.00000015", 1e7: "10000000",
+              12345678.25: "12345678.25", 0.001: "0.001", -2.0: "-2", float("nan"): "NaN", 1e-300: "0." + "0" * 299 + "1"}
+    rows = table_rows(spark, [{"location_name": "A", "time": ts(2026, 1, 1, i), "temperature_2m": v}
+                              for i, v in enumerate(values)])
+    lines = [r["line"].split("\t")[6] for r in BK.export_backup(rows).orderBy("id").collect()]
+    assert lines == list(values.values())
