@@ -159,6 +159,15 @@ def correct_stored_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def join_split_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the joined table as a complete new snapshot, and beside it the names that changed."""
+    table, root = _t(spark, data_dir), work_dir(spark, "join_split_series")
+    RP.place_names(table).filter("location_name != new_name").write.parquet(f"{root}/renamed")
+    store = ForecastStore(spark, f"{root}/table")
+    store.initialise(RP.join_split_series(table))
+    return store.read()
+
+
 def table_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.table_integrity_check(_t(spark, data_dir))
 
@@ -225,6 +234,19 @@ def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
                                table_path=table_path(data_dir, "hourly_forecasts"))
 
 
+def merge_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all batches so that only a later fetch replaces a value; returns the committed table."""
+    return U.merge_late_batches(spark, work_dir(spark, "merge_late_batches"), _t(spark, data_dir), _b(spark, data_dir),
+                                table_path(data_dir, "hourly_forecasts"))
+
+
+def changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all batches and list every summary figure that this changed, read by the table's SQL name."""
+    store = ForecastStore(spark, work_dir(spark, "changes_by_load"), view="stored_forecasts")
+    store.initialise(_t(spark, data_dir), table_path(data_dir, "hourly_forecasts"))
+    return U.changes_by_load(spark, store, _b(spark, data_dir))
+
+
 def upsert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upsert_summary(_t(spark, data_dir), _b(spark, data_dir))
 
@@ -352,6 +374,12 @@ def forecast_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
                               table_path=table_path(data_dir, "hourly_forecasts"))
 
 
+def zoned_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the stored hours once, then load all responses, each read in the zone that it names."""
+    return E.forecast_etl_run(spark, _raw(spark, data_dir), RP.correct_stored_times(_t(spark, data_dir)),
+                              work_dir(spark, "zoned_etl_run"), source_zone=S.RESPONSE_ZONE)
+
+
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all responses into a new table with a column for each enabled variable."""
     listed = Q.enabled_variables(read_table(spark, data_dir, "forecast_variables")).split(",")

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import difference, exact_groups, less, mean_of
 from hourcast.operators.batches import dedupe_batches, measures_nan_to_null
 from hourcast.operators.merge import MergeResult, merge_groups
+from hourcast.operators.reports import location_summary
 from hourcast.plans.store import ForecastStore
-from hourcast.schema import KEY
+from hourcast.schema import KEY, MEASURES
+from hourcast.session import settled
+from hourcast.sources.backup import checked_restore, read_dump
+
+
+log = logging.getLogger(__name__)
+
+#: The columns of the stored table that a location summary reads.
+LOCATION_FIGURES_SQL = "SELECT location_name, temperature_2m, relative_humidity_2m, precipitation FROM {table}"
 
 
 def batch_rows(batches: DataFrame) -> DataFrame:
@@ -24,14 +35,16 @@ def upsert_forecasts(table: DataFrame, batches: DataFrame, rewrite: bool = True)
 
 def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches: DataFrame,
                       batches_per_commit: int | None = None,
-                      table_path: str | None = None) -> DataFrame:
+                      table_path: str | None = None, store: ForecastStore | None = None) -> DataFrame:
     """Merge batches into the snapshot store at ``root`` and return the committed table.
 
-    The store starts from ``table`` the first time; later calls apply only batches above the
-    last committed one, so repeating a call changes nothing and a stopped run resumes.
+    The store starts from ``table`` the first time; later calls apply only batches that it has not
+    applied, so repeating a call changes nothing and a stopped run resumes. A batch that comes after
+    higher ones changes only the rows that none of those has set.
     """
-    store = ForecastStore(spark, root)
-    store.initialise(table, table_path)
+    store = store or ForecastStore(spark, root)
+    if table is not None:
+        store.initialise(table, table_path)
 
     def merge(current, rows, max_id):
         result = merge_groups(current, rows, "batch_id", ("seq", "pos"), max_id=max_id)
@@ -41,6 +54,58 @@ def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches:
     return store.read()
 
 
+def merge_late_batches(spark: SparkSession, root: str, table: DataFrame, batches: DataFrame,
+                       table_path: str | None = None) -> DataFrame:
+    """Merge batches in whatever order they come: a value is only replaced by one fetched later.
+
+    Of values fetched at the same time the larger batch counts, and any batch counts more than ``table``.
+    The store remembers which batch set each row, so that a call with batches that were missing before
+    gives the same measures as one call with all. Skipped batches are logged.
+    """
+    store = ForecastStore(spark, root)
+    store.initialise(table, table_path)
+
+    def merge(current, rows, max_id):
+        result = merge_groups(current, rows, "batch_id", ("seq", "pos"), max_id=max_id, newest=True)
+        return result.table, result.summary
+
+    for summary in store.apply(batch_rows(batches), "batch_id", merge):
+        for r in summary.filter("status = 'skipped'").toLocalIterator():
+            log.warning("batch %s skipped: it breaks the table's rules", r["batch_id"])
+    return store.read()
+
+
+def recover_store(spark: SparkSession, root: str, dump: str, batches: DataFrame) -> DataFrame:
+    """Rebuild a lost table under ``root`` from the text files of its last dump and the batches at hand.
+
+    Of a dumped and a batch row for one hour, the one fetched later counts. The dumped rows are checked
+    against the table's rules first.
+    """
+    return merge_late_batches(spark, root, checked_restore(read_dump(spark, dump)), batches)
+
+
+def changes_by_load(spark: SparkSession, store: ForecastStore, batches: DataFrame) -> DataFrame:
+    """Merge ``batches`` into a store with a view, and list each location's summary figures that this changed.
+
+    The same SQL text, which names the view, gives the figures before and after.
+    """
+    figures = LOCATION_FIGURES_SQL.format(table=store.view)
+    before = settled(location_summary(spark.sql(figures)))
+    upsert_into_store(spark, store.root, None, batches, store=store)
+    return changed_figures(before, location_summary(spark.sql(figures)))
+
+
+def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``location_name``, ``figure``, ``before`` and ``after`` where two location summaries differ."""
+    def long(summary, name):
+        figures = [c for c in summary.columns if c != "location_name"]
+        return summary.select("location_name", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias(name)) for c in figures])).alias("_f")
+        ).select("location_name", "_f.*")
+    both = long(before, "before").join(long(after, "after"), ["location_name", "figure"], "full_outer")
+    return both.filter(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def upsert_summary(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: applied or skipped, rows kept, keys inserted and keys updated."""
     return upsert_forecasts(table, batches, rewrite=False).summary
@@ -163,6 +228,22 @@ def _merge_sql(select: str) -> str:
 
 UPSERT_FORECASTS_SQL = _merge_sql("SELECT * FROM final")
 
+_LATEST = ", ".join(f"CASE WHEN won THEN w.{m} ELSE h.{m} END AS {m}" for m in [*MEASURES, "fetched_at"])
+MERGE_LATE_BATCHES_SQL = _merge_sql(f""",
+latest AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY location_name, "time"
+                                                      ORDER BY fetched_at DESC, batch_id DESC) = 1),
+w AS (SELECT latest.*, ids.id AS new_id, ids.latitude AS lat, ids.longitude AS lon, ids.elevation_m AS elevation
+      FROM latest LEFT JOIN ids USING (location_name, "time")),
+j AS (SELECT coalesce(h.id, new_id) AS id, coalesce(h.location_name, w.location_name) AS location_name,
+             CASE WHEN h.id IS NULL THEN lat ELSE h.latitude END AS latitude,
+             CASE WHEN h.id IS NULL THEN lon ELSE h.longitude END AS longitude,
+             CASE WHEN h.id IS NULL THEN elevation ELSE h.elevation_m END AS elevation_m,
+             coalesce(h."time", w."time") AS "time",
+             w.fetched_at IS NOT NULL AND (h.fetched_at IS NULL OR w.fetched_at >= h.fetched_at) AS won, {_LATEST}
+      FROM hourly_forecasts h FULL JOIN w ON h.location_name = w.location_name AND h."time" = w."time")
+SELECT * EXCLUDE (won) FROM j
+""")
+
 UPSERT_SUMMARY_SQL = _merge_sql("""
 SELECT g.batch_id, CASE WHEN g.bad = 0 THEN 'applied' ELSE 'skipped' END AS status, g.kept,
        CASE WHEN g.bad = 0 THEN coalesce(cnt.n, 0) ELSE 0 END AS inserted,

@@ -26,6 +26,9 @@ TABLE_COLUMNS = [*PLACE_COLUMNS, *MEASURES, "fetched_at"]
 OVERWRITTEN = [*MEASURES, "fetched_at"]
 DOUBLE_COLUMNS = ["latitude", "longitude", "elevation_m", *DOUBLE_MEASURES]
 
+#: Further column of stores: the group (batch or fetch run) that last set a row's measures.
+SET_BY = "set_by"
+
 MAX_NAME_LENGTH = 100
 
 # WMO weather code labels; any other non-null code is "Other".

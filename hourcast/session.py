@@ -78,6 +78,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def settled(df):
+    """``df`` computed once and kept in the shared checkpoint folder, its lineage cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def spread(df):
     """Deal ``df`` out over ``spark.sql.shuffle.partitions`` tasks.
 

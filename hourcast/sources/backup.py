@@ -11,7 +11,7 @@ a trailing ``.0``; times are UTC with ``+00`` and only as many fraction digits a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,6 +97,23 @@ def write_backup(table: DataFrame, path: str, table_name: str = TABLE_NAME) -> D
 
 
 # ---------------------------------------------------------------- restore
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path``, with their place as ``line_no``.
+
+    Files count in the order of their paths. A place is the file, the start of the part of it that a task
+    reads, and the order within; places compare as line numbers do, though none is counted.
+    """
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.txt").text(path))
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+                     F.monotonically_increasing_id().alias("row"))
+    return text.select(place.alias("line_no"), F.col("value").alias("line"))
+
+
+def _fixed(place) -> Column:
+    return F.struct(*[F.lit(v).alias(k) for k, v in place.asDict().items()]) if isinstance(place, Row) else F.lit(place)
+
+
 def _unescape(c: Column) -> Column:
     hold = "\u0000"  # NUL cannot occur in dumped text, so it can stand in for a backslash
     c = F.replace(c, F.lit("\\\\"), F.lit(hold))
@@ -110,11 +127,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     start = lines.filter(F.col("line").startswith("COPY ")).agg(F.min("line_no")).first()[0]
     if start is None:
         raise ValueError("no COPY block in the dump")
-    end = (lines.filter((F.col("line") == END_OF_DATA) & (F.col("line_no") > start))
+    end = (lines.filter((F.col("line") == END_OF_DATA) & (F.col("line_no") > _fixed(start)))
            .agg(F.min("line_no")).first()[0])
-    block = F.col("line_no") > start
+    block = F.col("line_no") > _fixed(start)
     if end is not None:
-        block = block & (F.col("line_no") < end)
+        block = block & (F.col("line_no") < _fixed(end))
     return lines.filter(block)
 
 

@@ -8,6 +8,7 @@ Python on the executors.
 
 from __future__ import annotations
 
+import zoneinfo
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -158,12 +159,41 @@ def variable_name_audit(raw: DataFrame, variables: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- flattening
+#: As a source zone: the one that each body names as its ``timezone``.
+RESPONSE_ZONE = "response"
+DEFAULT_ZONE = "Europe/London"
+#: Zone names that a body may give; anything else is read in the default zone.
+ZONES = sorted(zoneinfo.available_timezones() - {"Factory", "ROC", "localtime"})
+
+
+def _instants(texts: Column, zone: Column) -> Column:
+    """Instants of an array of wall-clock readings in ``zone``.
+
+    When clocks go back a reading occurs twice: its first place in the array is the earlier instant, any
+    further one the later. A reading that clocks skip is taken with the offset before the change.
+    """
+    def offset(at):
+        return F.unix_micros(F.from_utc_timestamp(at, zone)) - F.unix_micros(at)
+
+    def instant(text, i):
+        local = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
+
+        def chosen(e):
+            # Of a repeated reading, the later instant lies at the offset that holds a day on.
+            later = F.timestamp_micros(F.unix_micros(e["local"]) - offset(e["first"] + F.expr("INTERVAL 1 DAY")))
+            twice = (later > e["first"]) & (F.from_utc_timestamp(later, zone) == e["local"])
+            return F.when(twice & (F.array_position(texts, text) <= i), later).otherwise(e["first"])
+        return F.transform(F.array(F.struct(local.alias("local"), F.to_utc_timestamp(local, zone).alias("first"))), chosen)[0]
+    return F.transform(texts, instant)
+
+
 def flatten_responses(raw: DataFrame, source_zone: str = "UTC", variables: list[str] = MEASURES,
                       keep_malformed: bool = False) -> DataFrame:
     """One typed row per hour of every valid usable response (before de-duplication).
 
     Time text is wall-clock time in ``source_zone``: ``UTC`` reads it as UTC, a region such as
-    ``Europe/London`` converts it to the instant (the earlier one for a repeated hour).
+    ``Europe/London`` converts it to the instant (the earlier one for a repeated hour), and
+    ``RESPONSE_ZONE`` reads each body in its own zone, with unbroken hours across clock changes.
     ``variables`` names the hourly variables that become columns. With ``keep_malformed`` a body
     that cannot be flattened is kept as one row without ``pos``, with its ``reason`` and ``body``,
     so that writing the result once serves both loading and quarantine.
@@ -172,7 +202,13 @@ def flatten_responses(raw: DataFrame, source_zone: str = "UTC", variables: list[
     # Zip the time array with every measure array once, then explode the zipped structs: each
     # output row then reads only its own elements. An absent variable becomes NULL elements.
     n = F.size("_time")
-    arrays = [F.col("_time").alias("t")]
+    texts = F.transform("_time", lambda t: F.try_variant_get(t, "$", "string"))
+    if source_zone == RESPONSE_ZONE:
+        named = F.try_variant_get(F.col("_obj")["timezone"], "$", "string")
+        d = d.withColumn("_zone", F.when(named.isin(ZONES), named).otherwise(DEFAULT_ZONE)).withColumn("_texts", texts)
+        arrays = [_instants(F.col("_texts"), F.col("_zone")).alias("t")]
+    else:
+        arrays = [texts.alias("t")]
     for i, m in enumerate(variables):
         arr = F.try_variant_get(F.col("_hnorm")[m], "$", "array<variant>")
         nulls = F.array_repeat(F.lit(None).cast("variant"), n)
@@ -183,9 +219,11 @@ def flatten_responses(raw: DataFrame, source_zone: str = "UTC", variables: list[
     malformed = ["reason", F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")] if keep_malformed else []
     d = d.select("run_id", "response_id", "location_name", "latitude", "longitude",
                  "elevation_m", "received_at", *malformed, explode(hours).alias("pos", "_e"))
-    text = F.try_variant_get("_e.t", "$", "string")
-    local = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
-    when = local if source_zone == "UTC" else F.to_utc_timestamp(local, source_zone)
+    if source_zone == RESPONSE_ZONE:
+        when = F.col("_e.t")
+    else:
+        local = F.try_to_timestamp("_e.t", F.lit(TIME_FORMAT))
+        when = local if source_zone == "UTC" else F.to_utc_timestamp(local, source_zone)
     cols = [F.col("run_id"), F.col("response_id"), F.col("pos").cast("int").alias("pos"),
             F.col("location_name"), F.col("latitude"), F.col("longitude"),
             F.col("elevation_m"), when.alias("time")]

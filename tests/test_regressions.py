@@ -47,7 +47,7 @@ def test_second_run_decodes_nothing_and_lists_late_responses(spark, small_dir, t
 
 def test_dump_text_reads_back_to_the_same_double(spark):
     values = [1.2345678901234568e-05, 1e-19, 1e21, -2.5e-7, 12345678.9, 1e7, 0.1, -3.0, 1.7976931348623157e308]
-    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", _double_text(F.col("v")).alias("t"))
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", _double_text("v").alias("t"))
     for v, t in rows.collect():
         assert float(t) == v and "E" not in t, (v, t)
 

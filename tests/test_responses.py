@@ -149,7 +149,7 @@ def test_pipeline_fetches_lands_cleans_and_merges(spark, tmp_path):
 
     def stub(url, timeout):
         if "latitude=52.0" in url:
-            return 200, body()
+            return 200, body(timezone="UTC")
         raise TimeoutError("timed out")
 
     out = run_pipeline(spark, locs, variables, table, str(tmp_path / "p"),
