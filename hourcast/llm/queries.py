@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.decontamination import contaminated_documents
 from hourcast.llm.jaccard import similar_documents
 from hourcast.llm.language import fit_language, identify_language
+from hourcast.llm.lines import drop_shared_lines
 from hourcast.llm.mixing import cycled_weights, mix_sources
 from hourcast.llm.neighbours import nearest_neighbours
 from hourcast.llm.passages import repeated_passages
@@ -77,3 +78,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with another one."""
     return repeated_passages(table(spark, data_dir, "documents"))
+
+
+def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's lines, how many of them ten documents or more have, and a digest of the rest."""
+    return drop_shared_lines(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
