@@ -76,9 +76,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     return (sized.withColumn("_within", F.sum("size").over(within))
             .join(plan, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_p")))
-            .select(F.col("_key").alias(key), F.col("_source").alias(source),
-                    F.col("_text").alias("text_key"), "size", "source_size", "target",
-                    (whole * F.col("size") + part).cast("bigint").alias("taken")))
+            .select(F.col("_key").alias(key), "size", "source_size", "target",
+                    (whole * F.col("size") + part).cast("bigint").alias("taken"),
+                    F.col("_source").alias(source), F.col("_text").alias("text_key")))
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id", source: str = "source",

@@ -24,6 +24,7 @@ SAMPLE_ROWS = 20_000
 #: has rows (the square root of all), so a query compares and returns less than in proportion.
 MAX_LISTS = 4096
 REPLICAS = 4
+SHELF_LISTS = 16
 PART_ROWS = 5_000
 PART_QUERIES = 1_000
 
@@ -122,12 +123,12 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
-                       vector: str = "embedding", reach: float = 1.15, boundary: float = 1.1) -> DataFrame:
+                       vector: str = "embedding", reach: float = 1.5, boundary: float = 1.1) -> DataFrame:
     """For every row marked by ``is_query`` its ``k`` nearest other rows found: ``query_id``,
     ``rank`` (from 1), ``key`` and ``score``, the Euclidean distance; ties go to the smaller key.
 
-    Rows take no part if the key is NULL, the vector is not ``usable`` or its length is not the
-    most frequent one. Rows with the query's own key are not its neighbours; a vector stored
+    Rows take no part if the key is NULL or the vector is not ``usable``. Vectors have neighbours of their own
+    length; those of a length other than the most frequent one are all compared. Rows with the query's own key are not its neighbours; a vector stored
     twice under one key counts once, at its smaller distance. With fewer than ``k`` other rows, all are
     returned. An empty table gives no rows.
     """
@@ -139,13 +140,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     renamed = [F.col("query_id"), F.col("rank"), F.col("id").alias(key), F.col("score")]
     if common is None:
         return spark.createDataFrame([], schema).withColumn("rank", F.lit(1)).select(*renamed)
+    others = rows.filter(F.size("v") != common["d"]).withColumn("list", -F.size("v"))
     rows = rows.filter(F.size("v") == common["d"])
     wanted = min(MAX_LISTS, round(common["count"] ** 0.5))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [_matrix(batch.column("v")) for batch in batches if batch.num_rows]
         if parts:
-            found = balanced_centroids(np.concatenate(parts), wanted)
+            every = np.concatenate(parts)
+            # In a fixed order, so that every run finds the same centroids.
+            found = balanced_centroids(every[np.lexsort(every.T)], wanted)
             yield pa.RecordBatch.from_pydict({"c": pa.array(found.tolist(), pa.list_(pa.float64()))})
 
     # A bounded sample, gathered in one task; its means are at most MAX_LISTS rows.
@@ -170,25 +174,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
         sizes[row["list"]] = row["count"]
     asked = settled(rows.filter("asks").mapInArrow(
         with_lists(lambda near: lists_to_read(near, sizes, reach, k + 1)), filed_schema))
-    # Long lists are read in parts and many queries in blocks; every pair of them is one group.
-    parts = filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    blocks = asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("blocks"))
-    split = settled(parts.join(blocks, "list"))
+    # Lists with neighbouring centroids lie on one shelf, so that a query gets one answer for all of them.
+    # Long shelves are read in parts and many queries in blocks; every pair of them is one group.
+    shelf = F.when(F.col("list") < 0, F.col("list")).otherwise(F.floor(F.col("list") / SHELF_LISTS).cast("int"))
+    filed = filed.unionByName(others).withColumn("shelf", shelf)
+    asked = asked.unionByName(others.filter("asks")).withColumn("shelf", shelf)
+    parts = filed.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
+    blocks = asked.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("blocks"))
+    split = settled(parts.join(blocks, "shelf"))
     numbered = F.xxhash64("id")
-    candidates = (filed.withColumn("asks", F.lit(False)).join(split, "list")
+    candidates = (filed.withColumn("asks", F.lit(False)).join(split, "shelf")
                   .withColumn("part", F.pmod(numbered, F.col("parts")).cast("int"))
                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    queries = (asked.join(split, "list").withColumn("block", F.pmod(numbered, F.col("blocks")).cast("int"))
+    queries = (asked.join(split, "shelf").withColumn("block", F.pmod(numbered, F.col("blocks")).cast("int"))
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
 
     def compare(group: pa.Table) -> pa.Table:
         asks = group.column("asks").to_numpy()
         ids = group.column("id").to_numpy()
+        lists = group.column("list").to_numpy()
         every = _matrix(group.column("v").combine_chunks())
-        others, other_ids = every[~asks], ids[~asks]
-        out = []
-        for query, q in zip(ids[asks], every[asks]):
-            far = np.sqrt(((others - q) ** 2).sum(axis=1))
+        out, order = [], np.argsort(ids[asks], kind="stable")
+        asked_ids, asked_lists, asked_vectors = ids[asks][order], lists[asks][order], every[asks][order]
+        starts = np.flatnonzero(np.concatenate([[True], asked_ids[1:] != asked_ids[:-1]])) if len(order) else order
+        for start, end in zip(starts, [*starts[1:], len(order)]):
+            query, q = asked_ids[start], asked_vectors[start]
+            read = np.flatnonzero(~asks & np.isin(lists, asked_lists[start:end]))
+            other_ids = ids[read]
+            far = np.sqrt(((every[read] - q) ** 2).sum(axis=1))
             far[other_ids == query] = np.inf
             limit = np.partition(far, k - 1)[k - 1] if len(far) > k else np.inf
             near = np.flatnonzero((far <= limit) & np.isfinite(far))
@@ -197,9 +210,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
         return pa.table({"query_id": [r[0] for r in out], "id": [r[1] for r in out],
                          "score": pa.array([r[2] for r in out], pa.float64())})
 
-    columns = ["list", "part", "block", "id", "v", "asks"]
+    columns = ["shelf", "list", "part", "block", "id", "v", "asks"]
     found = (candidates.select(*columns).unionByName(queries.select(*columns))
-             .groupBy("list", "part", "block").applyInArrow(compare, schema))
+             .groupBy("shelf", "part", "block").applyInArrow(compare, schema))
     nearest = Window.partitionBy("query_id").orderBy("score", "id")
     return (found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k).select(*renamed))
