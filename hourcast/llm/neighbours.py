@@ -128,8 +128,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     ``rank`` (from 1), ``key`` and ``score``, the Euclidean distance; ties go to the smaller key.
 
     Rows take no part if the key is NULL or the vector is not ``usable``. Vectors have neighbours of their own
-    length; those of a length other than the most frequent one are all compared. Rows with the query's own key are not its neighbours; a vector stored
-    twice under one key counts once, at its smaller distance. With fewer than ``k`` other rows, all are
+    length; those of a length other than the most frequent one are all compared. Rows with the query's own key
+    are not its neighbours; a vector stored twice under one key counts once, at its smaller distance. With fewer than ``k`` other rows, all are
     returned. An empty table gives no rows.
     """
     spark = vectors.sparkSession
@@ -203,9 +203,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
             other_ids = ids[read]
             far = np.sqrt(((every[read] - q) ** 2).sum(axis=1))
             far[other_ids == query] = np.inf
-            limit = np.partition(far, k - 1)[k - 1] if len(far) > k else np.inf
-            near = np.flatnonzero((far <= limit) & np.isfinite(far))
-            near = near[np.lexsort((other_ids[near], far[near]))][:k]
+            near = np.lexsort((other_ids, far))
+            # A vector near a boundary lies on several lists.
+            near = near[np.sort(np.unique(other_ids[near], return_index=True)[1])]
+            near = near[np.isfinite(far[near])][:k]
             out += [(query, other_ids[i], far[i]) for i in near]
         return pa.table({"query_id": [r[0] for r in out], "id": [r[1] for r in out],
                          "score": pa.array([r[2] for r in out], pa.float64())})
