@@ -180,7 +180,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     filed = filed.unionByName(others).withColumn("shelf", shelf)
     asked = asked.unionByName(others.filter("asks")).withColumn("shelf", shelf)
     parts = filed.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    blocks = asked.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("blocks"))
+    blocks = asked.groupBy("shelf").agg(F.ceil(F.count_distinct("id") / PART_QUERIES).cast("int").alias("blocks"))
     split = settled(parts.join(blocks, "shelf"))
     numbered = F.xxhash64("id")
     candidates = (filed.withColumn("asks", F.lit(False)).join(split, "shelf")
