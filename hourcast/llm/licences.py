@@ -1,6 +1,7 @@
 """Which licence covers a file: its own notice, or that of the nearest directory above it.
 
-Lines of a file and known notices are compared as sparse TF-IDF vectors by their cosine. A file
+Lines and blocks of a file (text between blank lines, such as a wrapped header or a paragraph of a
+licence file) and known notices are compared as sparse TF-IDF vectors by their cosine. A file
 without a notice of its own inherits the licence declared by the licence file (``LICENSE``,
 ``COPYING``, ...) of its directory or of the nearest ancestor that has one.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.texts import settled
 
-#: Usual one-line notices by SPDX identifier.
+#: One-line notices, standard file headers, and titles and telling paragraphs of licence texts, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-2-Clause", "Use of this source code is governed by the BSD 2-Clause License."),
@@ -28,7 +29,36 @@ NOTICES = [
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version."),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("MIT", "MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+            "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 ]
+#: Every licence above can also be declared by its identifier.
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES})]
+LINE_END = r"(?>\r\n|\r|\n)"
+#: Blank lines, and those with only comment marks or rules.
+BLOCK_END = LINE_END + r"[^\p{L}\p{N}]*" + LINE_END
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 TERM = r"[\p{L}\p{N}]+(\.[0-9]+)*"
 #: Known notices are broadcast, so their number is bounded.
@@ -91,16 +121,17 @@ def within_reach(found: Column, idf: dict[str, float], unknown: float, similarit
 
 def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None, similarity: float = 0.8,
                  path: str = "path", text: str = "text") -> DataFrame:
-    """``path``, ``licence`` and ``score`` of the files with a notice: their most similar line.
+    """``path``, ``licence`` and ``score`` of the files with a notice: their most similar line or block.
 
-    Ties go to the earlier line, then to the smaller identifier. Files that share a path are read as one.
+    Ties go to lines before blocks, to the earlier one, then to the smaller identifier. Files that share a path are read as one.
     """
     weighted = weighted_notices(notices_frame(files.sparkSession, notices or NOTICES))
     telling = telling_terms(weighted, similarity)
     pattern = r"(?<![\p{L}\p{N}])(" + "|".join(map(re.escape, telling)) + r")(?![\p{L}\p{N}])"
     # Most files have no telling term at all and are never split into lines.
+    blocks = F.filter(F.split(text, BLOCK_END), lambda block: F.trim(block).rlike(LINE_END))
     lines = (files.filter(F.lower(text).rlike(pattern))
-             .select(F.col(path).alias("path"), F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line", "content"))
+             .select(F.col(path).alias("path"), F.posexplode(F.concat(F.split(text, LINE_END), blocks)).alias("line", "content"))
              .withColumn("content", F.lower("content")).filter(F.col("content").rlike(pattern)))
     # A word that no notice has is as rare as can be.
     unknown = math.log(len(notices or NOTICES) + 1.0) + 0.1

@@ -6,6 +6,7 @@ import collections
 import math
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -272,12 +273,31 @@ def test_licences_of_files_and_directories(spark):
                      None: (None, None)}
 
 
+def test_usual_licence_files_and_headers(spark):
+    paragraphs = {name: [text for known, text in NOTICES if known == name and len(text) > 150] for name, _ in NOTICES}
+    wrapped = {name: "\n".join(f" * {line}" for line in textwrap.wrap(texts[0], 60)) for name, texts in paragraphs.items() if texts}
+    files = {
+        "mit/LICENSE": "MIT License\n\nCopyright (c) 2020 Someone\n\n" + textwrap.fill(paragraphs["MIT"][0], 76) + "\n\nThe above",
+        "untitled/LICENSE": "Copyright (c) 2020 Someone\r\n\r\n" + textwrap.fill(paragraphs["MIT"][0], 76).replace("\n", "\r\n"),
+        "apache/LICENSE": "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS",
+        "gpl/COPYING": "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation",
+        "bsd/LICENSE": "BSD 3-Clause License\n\nCopyright (c) 2020, Someone",
+        "mpl/LICENSE": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+        "a.py": "# SPDX-License-Identifier: MIT\nimport os", "b.py": "# SPDX-License-Identifier: Unheard-9\nimport os",
+        "gpl/x.c": "int x;", **{f"headers/{name}.c": f"/*\n * A file.\n *\n{text}\n *\n */\nint x;" for name, text in wrapped.items()}}
+    found = {r["path"]: r["licence"] for r in scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert found == {
+        "mit/LICENSE": "MIT", "untitled/LICENSE": "MIT", "apache/LICENSE": "Apache-2.0", "gpl/COPYING": "GPL-3.0",
+        "bsd/LICENSE": "BSD-3-Clause", "mpl/LICENSE": "MPL-2.0", "a.py": "MIT", "b.py": None, "gpl/x.c": "GPL-3.0",
+        **{f"headers/{name}.c": name for name in wrapped}}
+
+
 def test_notices_equal_the_cosine_of_every_line(spark):
     """Lines are notices with words left out, repeated and added, many of them near the limit."""
     def counted(text):
         return collections.Counter(re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower()))
-    known = {name: counted(text) for name, text in NOTICES}
-    idf = {t: math.log((len(known) + 1) / sum(t in n for n in known.values())) + 0.1 for n in known.values() for t in n}
+    known = [counted(text) for _, text in NOTICES]
+    idf = {t: math.log((len(known) + 1) / sum(t in n for n in known)) + 0.1 for n in known for t in n}
 
     def vector(terms):
         return {t: k * idf.get(t, math.log(len(known) + 1) + 0.1) for t, k in terms.items()}
@@ -291,7 +311,7 @@ def test_notices_equal_the_cosine_of_every_line(spark):
         words = rng.choice(NOTICES)[1].split()
         line = " ".join([w for w in words if rng.random() > 0.15] + rng.choices(words, k=rng.randrange(3)) + prose(rng, rng.randrange(4)))
         rows.append((str(i), line))
-        best = max(cosine(vector(counted(line)), vector(n)) for n in known.values())
+        best = max(cosine(vector(counted(line)), vector(n)) for n in known)
         if best >= 0.8:
             expected[str(i)] = round(best, 6)
     found = file_notices(spark.createDataFrame(rows, "path string, text string")).collect()
