@@ -8,6 +8,7 @@ without a notice of its own inherits the licence declared by the licence file (`
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -119,6 +120,22 @@ def within_reach(found: Column, idf: dict[str, float], unknown: float, similarit
     return F.exists(F.array(found), reaches)
 
 
+def covers_a_notice(found: Column, weighted: DataFrame, idf: dict[str, float], similarity: float) -> Column:
+    """False for lines that lack too many terms of every notice.
+
+    The cosine to a notice is at most the part of its length that lies in terms of the line.
+    """
+    notices: dict[tuple[str, str], list[dict]] = {}
+    for r in weighted.collect():
+        notices.setdefault((r["licence"], r["notice"]), []).append({"term": r["term"], "share": (r["weight"] / r["norm"]) ** 2})
+    known = F.from_json(F.lit(json.dumps(list(notices.values()))), "array<array<struct<term:string,share:double>>>")
+
+    def covers(line: Column) -> Column:
+        return F.exists(known, lambda notice: F.aggregate(notice, F.lit(0.0), lambda total, n: total + F.when(
+            F.array_contains(line, n["term"]), n["share"]).otherwise(0.0)) >= similarity ** 2 - 1e-6)
+    return F.exists(F.array(F.array_intersect(found, F.array(*map(F.lit, idf)))), covers)
+
+
 def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None, similarity: float = 0.8,
                  path: str = "path", text: str = "text") -> DataFrame:
     """``path``, ``licence`` and ``score`` of the files with a notice: their most similar line or block.
@@ -137,7 +154,9 @@ def file_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None,
     unknown = math.log(len(notices or NOTICES) + 1.0) + 0.1
     idf = weighted.groupBy("term").agg(F.max(F.col("weight") / F.col("times")).alias("idf"))
     found = terms(F.col("content"))
-    lines = lines.filter(within_reach(found, dict(idf.collect()), unknown, similarity))
+    rarity = dict(idf.collect())
+    lines = lines.filter(covers_a_notice(found, weighted, rarity, similarity)).filter(
+        within_reach(found, rarity, unknown, similarity))
     # Written once: the few lines left are read for their lengths and for their products.
     counted = settled(lines.select("path", "line", F.explode(found).alias("term"))
                       .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n")))
