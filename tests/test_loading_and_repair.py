@@ -73,3 +73,9 @@ def test_first_load_has_a_column_for_each_listed_variable(spark, tmp_path):
             ("cloud_cover", 10.0), ("dew_point_2m", None), ("cloud_cover", 20.0), ("dew_point_2m", None)]
     kept = spark.read.parquet(f"{root}/calls/*/quarantine").collect()
     assert [(r["response_id"], r["reason"]) for r in kept] == [(2, "unparsable_json")]
+
+
+def test_filling_hours_sorts_the_days_once_in_each_direction(spark):
+    rows = table_rows(spark, [{"id": 1, "location_name": "A", "time": ts(2026, 6, 1, 0), "temperature_2m": 1.0}])
+    plan = fill_missing_hours(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") <= 4
