@@ -12,7 +12,7 @@ from hourcast.operators.batches import dedupe_batches, measures_nan_to_null
 from hourcast.operators.merge import MergeResult, merge_groups
 from hourcast.operators.reports import location_summary
 from hourcast.plans.store import ForecastStore
-from hourcast.schema import KEY, MEASURES
+from hourcast.schema import BATCH_COLUMNS, KEY, MEASURES
 from hourcast.session import settled
 from hourcast.sources.backup import checked_restore, read_dump
 
@@ -24,13 +24,17 @@ LOCATION_FIGURES_SQL = "SELECT location_name, temperature_2m, relative_humidity_
 
 
 def batch_rows(batches: DataFrame) -> DataFrame:
-    """The rows a merge considers: first per key within each batch, NaN as NULL."""
-    return measures_nan_to_null(dedupe_batches(batches))
+    """The rows a merge considers: first per key within each batch, NaN as NULL.
+
+    One shuffle on the key serves this and the merge.
+    """
+    return measures_nan_to_null(dedupe_batches(batches.select(*BATCH_COLUMNS).repartition(*KEY)))
 
 
-def upsert_forecasts(table: DataFrame, batches: DataFrame, rewrite: bool = True) -> MergeResult:
+def upsert_forecasts(table: DataFrame, batches: DataFrame, rewrite: bool = True,
+                     measures: list[str] = MEASURES) -> MergeResult:
     """Merge all batches, in ascending batch_id, into ``table`` (pure; nothing is written)."""
-    return merge_groups(table, batch_rows(batches), "batch_id", ("seq", "pos"), rewrite=rewrite)
+    return merge_groups(table, batch_rows(batches), "batch_id", ("seq", "pos"), rewrite=rewrite, measures=measures)
 
 
 def upsert_into_store(spark: SparkSession, root: str, table: DataFrame, batches: DataFrame,

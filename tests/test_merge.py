@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import batches as B
@@ -185,3 +188,14 @@ def test_long_name_rejects_the_batch_and_leaves_the_table(spark):
     assert sorted((r["id"], str(r["temperature_2m"])) for r in a) == [(10, "1.0"), (11, "nan")]
     rules = {r["rule"] for r in B.constraint_violations(b).collect()}
     assert rules == {"name_too_long"}
+
+
+@pytest.mark.parametrize("report", [
+    lambda table, batches: U.upsert_forecasts(table, batches).table,
+], ids=["table"])
+def test_merging_keeps_no_copy_of_the_measures(spark, tmp_path, report):
+    _stored(spark).write.parquet(f"{tmp_path}/table")
+    _batches(spark).write.parquet(f"{tmp_path}/batches")
+    result = report(spark.read.parquet(f"{tmp_path}/table"), spark.read.parquet(f"{tmp_path}/batches"))
+    kept = re.findall(r"Scan ExistingRDD\[([^\]]*)\]", result._jdf.queryExecution().toString())
+    assert kept and not any("temperature_2m" in columns for columns in kept)
