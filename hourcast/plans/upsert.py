@@ -123,7 +123,7 @@ def stale_overwrites(table: DataFrame, batches: DataFrame) -> DataFrame:
 
 def _revision_pairs(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Applied batch temperatures paired with the final one of their key, as ``_high`` and ``_low``."""
-    result = upsert_forecasts(table, batches)
+    result = upsert_forecasts(table, batches, rewrite=False, measures=["temperature_2m"])
     applied = result.summary.filter(F.col("status") == "applied").select("batch_id")
     rows = (batch_rows(batches).join(applied, "batch_id", "left_semi")
             .filter(F.col("time").isNotNull())
@@ -132,7 +132,7 @@ def _revision_pairs(table: DataFrame, batches: DataFrame) -> DataFrame:
                 .cast("int"))
             .filter(F.col("lead_day") >= 0)
             .select(*KEY, "lead_day", F.col("temperature_2m").alias("_t")))
-    final = result.table.select(*KEY, F.col("temperature_2m").alias("_f"))
+    final = result.touched.select(*KEY, F.col("temperature_2m").alias("_f"))
     return (rows.join(final, KEY).filter(F.col("_t").isNotNull() & F.col("_f").isNotNull())
             .select(*KEY, "lead_day", F.greatest("_t", "_f").alias("_high"), F.least("_t", "_f").alias("_low")))
 
