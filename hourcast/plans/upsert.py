@@ -117,7 +117,7 @@ def upsert_summary(table: DataFrame, batches: DataFrame) -> DataFrame:
 
 def stale_overwrites(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Final rows whose fetch time is older than another version of the key applied before."""
-    return upsert_forecasts(table, batches, rewrite=False).stale.select(
+    return upsert_forecasts(table, batches, rewrite=False, measures=[]).stale.select(
         *KEY, "batch_id", "final_fetched_at", "newest_fetched_at")
 
 
