@@ -112,7 +112,7 @@ def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def upsert_summary(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: applied or skipped, rows kept, keys inserted and keys updated."""
-    return upsert_forecasts(table, batches, rewrite=False).summary
+    return upsert_forecasts(table, batches, rewrite=False, measures=[]).summary
 
 
 def stale_overwrites(table: DataFrame, batches: DataFrame) -> DataFrame:

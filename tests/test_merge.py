@@ -192,8 +192,8 @@ def test_long_name_rejects_the_batch_and_leaves_the_table(spark):
 
 @pytest.mark.parametrize("report", [
     lambda table, batches: U.upsert_forecasts(table, batches).table,
-    U.forecast_skill_by_location, U.revision_by_lead_day, U.stale_overwrites,
-], ids=["table", "skill", "revision", "stale"])
+    U.forecast_skill_by_location, U.revision_by_lead_day, U.stale_overwrites, U.upsert_summary,
+], ids=["table", "skill", "revision", "stale", "summary"])
 def test_merging_keeps_no_copy_of_the_measures(spark, tmp_path, report):
     _stored(spark).write.parquet(f"{tmp_path}/table")
     _batches(spark).write.parquet(f"{tmp_path}/batches")
