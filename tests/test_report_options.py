@@ -61,3 +61,8 @@ def test_health_of_a_location_that_never_answered(spark):
     found = {r["location_name"]: (r["attempts"], r["failures"], r["consecutive_failures"])
              for r in fetch_health(raw).collect()}
     assert found == {"up": (3, 2, 1), "down": (2, 2, 2)}
+
+
+def test_windows_over_a_day_copy_few_rows(spark):
+    rows = spark.range(28 * 24).select(F.timestamp_micros(F.col("id") * HOUR_US).alias("time"))
+    assert with_time_halo(rows, "time", 24 * HOUR_US).count() < 1.25 * 28 * 24
