@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import batches as B
+from hourcast.operators.validation import batch_violations
 from hourcast.plans import upsert as U
 from hourcast.plans.store import ForecastStore
 from hourcast.sources.tables import read_table
@@ -200,3 +201,10 @@ def test_merging_keeps_no_copy_of_the_measures(spark, tmp_path, report):
     result = report(spark.read.parquet(f"{tmp_path}/table"), spark.read.parquet(f"{tmp_path}/batches"))
     kept = re.findall(r"Scan ExistingRDD\[([^\]]*)\]", result._jdf.queryExecution().toString())
     assert kept and not any("temperature_2m" in columns for columns in kept)
+
+
+def test_violations_are_found_before_rows_are_shuffled(spark):
+    found = batch_violations(U.batch_rows(_batches(spark)))
+    before_shuffle = found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert re.search(r"Filter .*isnull\(time", before_shuffle)
+    assert [tuple(r) for r in found.collect()] == [(2, "null_time", 1)]
