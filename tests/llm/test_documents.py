@@ -18,7 +18,7 @@ from hourcast.llm.jaccard import drop_similar, linked_sets, similar_documents
 from hourcast.llm.language import fit_language, identify_language
 from hourcast.llm.licences import NOTICES, file_notices, scan_licences
 from hourcast.llm.mixing import apply_mix, cycled_weights, mix_sources
-from hourcast.llm.passages import compact_windows, repeated_passages
+from hourcast.llm.passages import compact_windows, repeated_passages, similar_parts
 from hourcast.llm.sharding import lookup_table, shard_documents
 from hourcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -187,6 +187,14 @@ def test_repeated_passages_beside_a_text_with_only_a_part(spark):
     assert found == {(i, 20, 74) if i % 3 else (i, 30, 84) for i in range(120) if i % 3 < 2}
 
 
+def test_common_parts_of_texts_that_repeat_themselves():
+    # Made-up shingles: a cycle of seven, in one text from its third place on and between others.
+    cycle = np.arange(7, dtype=np.uint64)
+    a, b = np.tile(cycle, 12), np.concatenate([[50], np.tile(cycle, 10)[2:], [60]]).astype(np.uint64)
+    assert similar_parts(a, b, 46, 75) == ([(0, 83)], [(1, 68)])
+    assert similar_parts(a, b[:40], 46, 75) == ([], [])
+
+
 def test_every_occurrence_of_a_repeated_passage(spark):
     rng = random.Random(10)
     passage = prose(rng, 60)
