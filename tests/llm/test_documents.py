@@ -18,7 +18,7 @@ from hourcast.llm.jaccard import drop_similar, linked_sets, similar_documents
 from hourcast.llm.language import fit_language, identify_language
 from hourcast.llm.licences import NOTICES, file_notices, scan_licences
 from hourcast.llm.mixing import apply_mix, cycled_weights, mix_sources
-from hourcast.llm.passages import compact_windows, repeated_passages, similar_parts
+from hourcast.llm.passages import compact_windows, repeated_passages, similar_parts, similar_stretches
 from hourcast.llm.sharding import lookup_table, shard_documents
 from hourcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -187,6 +187,43 @@ def test_repeated_passages_beside_a_text_with_only_a_part(spark):
     assert found == {(i, 20, 74) if i % 3 else (i, 30, 84) for i in range(120) if i % 3 < 2}
 
 
+def test_repeated_passages_among_many_texts_with_only_a_half(spark):
+    rng, rows, expected = random.Random(12), [], set()
+    for _ in range(10):
+        passage = prose(rng, 60)
+        n = len(rows)
+        rows += [prose(rng, 30) + passage + prose(rng, 30), prose(rng, 20) + passage[:30] + ["added"] + passage[30:]]
+        expected |= {(n, 30, 89), (n + 1, 20, 80)}
+        # Every stretch that the two have in common is also in twelve texts with half of the passage.
+        rows += [prose(rng, 20) + half + prose(rng, 20) for half in (passage[:30], passage[30:]) for _ in range(12)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    assert {tuple(r) for r in repeated_passages(frame).collect()} == expected
+
+
+def test_repeated_passages_beside_other_places_with_only_a_half(spark):
+    rng, rows, expected = random.Random(14), [], set()
+    for _ in range(10):
+        passage = prose(rng, 60)
+        # Both texts have each half alone before they have the whole passage.
+        halves = [w for half in (passage[:30], passage[30:]) for w in prose(rng, 30) + half + prose(rng, 30)]
+        again = [w for half in (passage[:30], passage[30:]) for w in prose(rng, 30) + half + prose(rng, 30)]
+        expected |= {(len(rows), 180, 239), (len(rows) + 1, 180, 240)}
+        rows += [halves + passage, again + passage[:30] + ["added"] + passage[30:]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    assert {tuple(r) for r in repeated_passages(frame).collect()} == expected
+
+
+def test_stretches_that_can_hold_a_similar_passage():
+    held = np.random.default_rng(2).random(300) < np.repeat([0.2, 0.9, 0.5], 100)
+    expected = np.zeros(300, bool)
+    for first in np.flatnonzero(held):
+        for last in np.flatnonzero(held):
+            if last - first + 1 >= 46 and held[first:last + 1].mean() >= 0.75:
+                expected[first:last + 1] = True
+    assert expected.any() and not expected.all()
+    assert (similar_stretches(held, 46, 75) == expected).all()
+
+
 def test_common_parts_of_texts_that_repeat_themselves():
     # Made-up shingles: a cycle of seven, in one text from its third place on and between others.
     cycle = np.arange(7, dtype=np.uint64)
