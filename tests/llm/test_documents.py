@@ -18,7 +18,8 @@ from hourcast.llm.jaccard import drop_similar, linked_sets, similar_documents
 from hourcast.llm.language import fit_language, identify_language
 from hourcast.llm.licences import NOTICES, file_notices, scan_licences
 from hourcast.llm.mixing import apply_mix, cycled_weights, mix_sources
-from hourcast.llm.passages import compact_windows, repeated_passages, similar_parts, similar_stretches
+from hourcast.llm.passages import (compact_windows, further_parts, meeting_pieces, repeated_passages, similar_parts,
+                                    similar_stretches)
 from hourcast.llm.sharding import lookup_table, shard_documents
 from hourcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -224,6 +225,38 @@ def test_stretches_that_can_hold_a_similar_passage():
     assert (similar_stretches(held, 46, 75) == expected).all()
 
 
+def test_pieces_of_near_copies_meet_once(spark):
+    # Made-up places: 200 copies have 30 signatures each, and every copy lacks one of them.
+    places = spark.createDataFrame([(s, key, 0, 5 * s, 5 * s + 3, key % 2 == 0) for key in range(200) for s in range(30)
+                                    if s != key % 30], "signature bigint, text_key bigint, part int, first int, end int, open boolean")
+    rows = meeting_pieces(places, 14, 92).collect()
+    assert {r["text_key"] for r in rows} == set(range(200)) and len(rows) <= 400
+
+
+def test_further_parts_are_those_of_all_pairs():
+    rng = np.random.default_rng(4)
+    # Made-up shingles: copies of one text with edits, from nearly the same to hardly similar.
+    whole, texts = rng.integers(0, 1 << 32, 200, np.uint64), []
+    for i in range(24):
+        edited = np.repeat(rng.random(40) < 0.02 * i, 5)
+        texts.append(np.where(edited, rng.integers(0, 1 << 32, 200, np.uint64), whole)[rng.integers(0, 60):])
+    keys, starts = np.arange(24), np.arange(24) * 10
+    for sides in (np.zeros(24, int), keys % 2):
+        expected, found = ([np.zeros(len(t), bool) for t in texts] for _ in range(2))
+        for i in range(24):
+            for j in range(i + 1, 24):
+                if sides[i] != sides[j] or not sides.any():
+                    for text, parts in zip((i, j), similar_parts(texts[i], texts[j], 46, 75)):
+                        for first, last in parts:
+                            expected[text][first:last + 1] = True
+        for key, first, last in further_parts(keys, starts, texts, [np.zeros(len(t), bool) for t in texts],
+                                              np.ones(24, bool), sides, 46, 75):
+            for begin, end in zip(first - starts[key], last - starts[key]):
+                found[key][begin:end + 1] = True
+        assert any(e.any() for e in expected) and not all(e.all() for e in expected)
+        assert all((e == f).all() for e, f in zip(expected, found))
+
+
 def test_common_parts_of_texts_that_repeat_themselves():
     # Made-up shingles: a cycle of seven, in one text from its third place on and between others.
     cycle = np.arange(7, dtype=np.uint64)
